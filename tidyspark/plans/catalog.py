@@ -24,8 +24,6 @@ from tidyspark.sources.sink import read_output, write_table
 from tidyspark.sources.tables import CATALOG_COLUMNS, read_catalogs, read_category_map
 
 CATALOG_REQUIRED = ["sku", "name", "category", "weight", "price"]
-# Merged order: French before US, file order within a source, fan-out copies in mapping order.
-MERGED_ORDER = ["source_rank", "row_no", "map_seq"]
 
 
 @dataclass
@@ -76,19 +74,23 @@ def catalog_kpi(merged: DataFrame) -> DataFrame:
                       "missing_rows")
 
 
-def clean_catalog(catalogs: DataFrame, mapping: DataFrame, strict: bool = False) -> CatalogTables:
+def clean_catalog(catalogs: DataFrame, mapping: DataFrame, strict: bool = False,
+                  seq: tuple[str, ...] = ("row_no",)) -> CatalogTables:
+    """All outputs of the catalog job. ``seq`` names the columns giving row order within
+    a source."""
     merged = merge_catalogs(catalogs, mapping, strict)
     complete = merged.filter(~F.col("_missing"))
-    clean = keep_first(complete, ["sku"], MERGED_ORDER).select(*CATALOG_COLUMNS)
-    missing = merged.filter("_missing").select("source", "row_no", *CATALOG_COLUMNS)
+    order = ["source_rank", *seq, "map_seq"]
+    clean = keep_first(complete, ["sku"], order).select(*CATALOG_COLUMNS)
+    missing = merged.filter("_missing").select("source", *seq, *CATALOG_COLUMNS)
     return CatalogTables(clean=clean, missing=missing, kpi=catalog_kpi(merged))
 
 
 def run_catalog_job(catalogs: DataFrame, mapping: DataFrame, out_dir: str,
-                    fmt: str = "parquet") -> CatalogTables:
+                    fmt: str = "parquet", seq: tuple[str, ...] = ("row_no",)) -> CatalogTables:
     """Write catalog_canonique, catalog_missing and kpi_catalog under ``out_dir``."""
     spark = catalogs.sparkSession
-    t = clean_catalog(catalogs, mapping)
+    t = clean_catalog(catalogs, mapping, seq=seq)
     names = {"clean": "catalog_canonique", "missing": "catalog_missing", "kpi": "kpi_catalog"}
     out = {}
     for attr, name in names.items():

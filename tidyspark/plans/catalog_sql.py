@@ -6,11 +6,14 @@ from tidyspark.functions import sql_rules as R
 _COLS = ["sku", "name", "category", "weight", "weight_unit", "price", "currency"]
 _OUT = ["sku", "name", "category", "weight", "weight_unit", "price", "currency"]
 
-CATALOG_STEPS = f"""
+
+def catalog_steps(fr: str = "catalog_fr", us: str = "catalog_us", seq: str = "row_no") -> str:
+    """Shared steps over the raw French and US rows ordered by ``seq`` within a source."""
+    return f"""
 catalog_rows AS (
-  SELECT 'fr' AS source, 0 AS source_rank, row_no, {", ".join(f"{R.nt(c)} AS {c}" for c in _COLS)} FROM catalog_fr
+  SELECT 'fr' AS source, 0 AS source_rank, {seq}, {", ".join(f"{R.nt(c)} AS {c}" for c in _COLS)} FROM {fr}
   UNION ALL
-  SELECT 'us' AS source, 1 AS source_rank, row_no, {", ".join(f"{R.nt(c)} AS {c}" for c in _COLS)} FROM catalog_us
+  SELECT 'us' AS source, 1 AS source_rank, {seq}, {", ".join(f"{R.nt(c)} AS {c}" for c in _COLS)} FROM {us}
 ),
 mapping AS (
   SELECT {R.nt("source_category")} AS source_category, {R.nt("target_category")} AS target_category,
@@ -18,7 +21,7 @@ mapping AS (
   FROM category_map
 ),
 mapped AS (
-  SELECT r.source, r.source_rank, r.row_no, {R.sku("r.sku")} AS sku, r.name,
+  SELECT r.source, r.source_rank, {", ".join("r." + x.strip() for x in seq.split(","))}, {R.sku("r.sku")} AS sku, r.name,
          r.category AS raw_category, m.target_category AS category,
          {R.weight_text("r.weight")} AS weight, r.weight_unit, {R.price("r.price")} AS price,
          '€' AS currency, m.map_seq
@@ -30,9 +33,12 @@ tagged AS (
 ),
 kept AS (
   SELECT * FROM tagged WHERE NOT is_missing
-  QUALIFY row_number() OVER (PARTITION BY sku ORDER BY source_rank, row_no, map_seq) = 1
+  QUALIFY row_number() OVER (PARTITION BY sku ORDER BY source_rank, {seq}, map_seq) = 1
 )"""
 
+
+CATALOG_STEPS = catalog_steps()
+
 CLEAN_CATALOG_SQL = f"WITH {CATALOG_STEPS} SELECT {', '.join(_OUT)} FROM kept"
 
 CATALOG_MISSING_SQL = f"""WITH {CATALOG_STEPS}

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidyspark.operators.quality import any_null, keep_first
 from tidyspark.operators.standardize import (
@@ -125,6 +126,22 @@ def duplicate_groups(clients: DataFrame) -> DataFrame:
             .filter(F.col("records") >= 2))
 
 
+CLIENT_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in CLIENT_COLUMNS])
+
+
+def write_clients_csv(clean: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` with the clean clients as headed UTF-8 CSV (all text, birth dates
+    as yyyy-MM-dd, outer spaces kept, null as an empty field) and return the folder read
+    back as CSV. An empty string would read back as null; the clean table has none, as
+    the empty string is a null token."""
+    text = clean.select(*[
+        (F.date_format(c, "yyyy-MM-dd") if c == "naissance" else F.col(c).cast("string")).alias(c)
+        for c in CLIENT_COLUMNS
+    ])
+    write_table(text, path, "csv")
+    return read_output(clean.sparkSession, path, CLIENT_TEXT_SCHEMA, "csv")
+
+
 # --- queries over a folder of raw tables --------------------------------------------
 
 def clients_cleaning_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,6 +150,13 @@ def clients_cleaning_job(spark: SparkSession, source_dir: str, out_dir: str | No
     return run_clients_job(read_clients(spark, source_dir), out_dir).clean
 
 
+def clean_clients_csv_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean client table as CSV and return it read back."""
+    out_dir = out_dir or default_output_dir(spark, "clients_csv", source_dir)
+    clean = clean_clients(read_clients(spark, source_dir)).clean
+    return write_clients_csv(clean, f"{out_dir}/clients_clean_csv")
+
+
 def clients_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_clients(read_clients(spark, source_dir)).missing
 

@@ -5,12 +5,15 @@ from tidyspark.functions import sql_rules as R
 
 _COLS = ["id", "nom", "prenom", "email", "telephone", "pays", "naissance"]
 
-CLIENT_STEPS = f"""
+
+def client_steps(source: str = "customer_records", seq: str = "rec_id") -> str:
+    """Shared steps over raw records of ``source`` ordered by ``seq``."""
+    return f"""
 records AS (
-  SELECT rec_id, exported_at, {", ".join(f"{R.nt(c)} AS {c}" for c in _COLS)} FROM customer_records
+  SELECT {seq}, {", ".join(f"{R.nt(c)} AS {c}" for c in _COLS)} FROM {source}
 ),
 std AS (
-  SELECT rec_id, id, nom, prenom, {R.email("email")} AS email, {R.phone("telephone")} AS telephone,
+  SELECT {seq}, id, nom, prenom, {R.email("email")} AS email, {R.phone("telephone")} AS telephone,
          {R.country("pays")} AS pays, {R.birth_date("naissance")} AS naissance,
          email AS raw_email
   FROM records
@@ -20,9 +23,12 @@ tagged AS (
 ),
 kept AS (
   SELECT * FROM tagged WHERE NOT is_missing
-  QUALIFY row_number() OVER (PARTITION BY email ORDER BY rec_id) = 1
+  QUALIFY row_number() OVER (PARTITION BY email ORDER BY {seq}) = 1
 )"""
 
+
+CLIENT_STEPS = client_steps()
+
 CLEAN_CLIENTS_SQL = f"WITH {CLIENT_STEPS} SELECT {', '.join(_COLS)} FROM kept"
 
 CLIENTS_MISSING_SQL = f"WITH {CLIENT_STEPS} SELECT rec_id, {', '.join(_COLS)} FROM tagged WHERE is_missing"
@@ -64,3 +70,6 @@ STANDARDIZE_PHONES_SQL = f"WITH {CLIENT_STEPS} SELECT rec_id, telephone FROM std
 STANDARDIZE_DATES_SQL = f"WITH {CLIENT_STEPS} SELECT rec_id, naissance FROM std"
 STANDARDIZE_PHONES_STRICT_SQL = f"""WITH {CLIENT_STEPS}
 SELECT rec_id, {R.phone_strict("telephone")} AS telephone FROM records"""
+
+CLEAN_CLIENTS_CSV_SQL = f"""WITH {CLIENT_STEPS}
+SELECT id, nom, prenom, email, telephone, pays, strftime(naissance, '%Y-%m-%d') AS naissance FROM kept"""

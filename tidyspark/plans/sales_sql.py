@@ -6,10 +6,13 @@ from tidyspark.functions import sql_rules as R
 
 _COLS = ["order_id", "customer_email", "order_date", "amount", "currency"]
 
-# Shared steps: raw lines with null tokens removed, tagged, converted, kept sales.
-SALES_STEPS = f"""
+
+def sales_steps(source: str = "sales_feed", seq: str = "line_id") -> str:
+    """Shared steps over raw lines of ``source`` ordered by ``seq``: null tokens removed,
+    tagged, converted, sale lines and kept sales."""
+    return f"""
 lines AS (
-  SELECT line_id, ingested_at, {", ".join(f"{R.nt(c)} AS {c}" for c in _COLS)} FROM sales_feed
+  SELECT {seq}, {", ".join(f"{R.nt(c)} AS {c}" for c in _COLS)} FROM {source}
 ),
 tagged AS (
   SELECT *, ({" OR ".join(f"{c} IS NULL" for c in _COLS)}) AS is_missing,
@@ -18,20 +21,23 @@ tagged AS (
   FROM lines
 ),
 converted AS (
-  SELECT line_id, order_id, customer_email, order_ts AS order_date, amount_eur AS amount,
+  SELECT {seq}, order_id, customer_email, order_ts AS order_date, amount_eur AS amount,
          '€' AS currency
   FROM tagged WHERE NOT is_missing
 ),
 sale_lines AS (
-  SELECT line_id, {R.strip("order_id")} AS order_id, lower({R.strip("customer_email")}) AS customer_email,
+  SELECT {seq}, {R.strip("order_id")} AS order_id, lower({R.strip("customer_email")}) AS customer_email,
          order_date, amount, currency
   FROM converted WHERE amount >= 0
 ),
 kept AS (
   SELECT order_id, customer_email, order_date, amount, currency FROM sale_lines
-  QUALIFY row_number() OVER (PARTITION BY order_id, customer_email ORDER BY line_id) = 1
+  QUALIFY row_number() OVER (PARTITION BY order_id, customer_email ORDER BY {seq}) = 1
 )"""
 
+
+SALES_STEPS = sales_steps()
+
 CLEAN_SALES_SQL = f"WITH {SALES_STEPS} SELECT * FROM kept"
 
 SALES_MISSING_SQL = f"""WITH {SALES_STEPS}
@@ -104,7 +110,8 @@ SELECT upper({R.strip("currency")}) AS currency, CAST(count(*) AS BIGINT) AS lin
 FROM tagged WHERE NOT is_missing GROUP BY 1"""
 
 SALES_LATENESS_BY_DAY_SQL = f"""WITH {SALES_STEPS},
-t AS (SELECT CAST(ingested_at AS TIMESTAMP) AS ing, order_ts AS od FROM tagged)
+t AS (SELECT CAST(f.ingested_at AS TIMESTAMP) AS ing, t.order_ts AS od
+      FROM tagged t JOIN (SELECT DISTINCT line_id, ingested_at FROM sales_feed) f USING (line_id))
 SELECT CAST(ing AS DATE) AS ingest_day, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(od) AS BIGINT) AS dated_lines,
        CAST(count(*) FILTER (WHERE CAST(od AS DATE) < CAST(ing AS DATE)) AS BIGINT) AS late_lines,
