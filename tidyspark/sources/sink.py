@@ -8,7 +8,8 @@ read back to the same values (header even when empty, outer spaces kept, doubled
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -37,14 +38,24 @@ CSV_READ_OPTIONS = {
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace ``path`` with the rows of ``df``."""
-    writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+        nested = (StructType, ArrayType, MapType)
+        df = df.select(*[F.to_json(f.name).alias(f.name) if isinstance(f.dataType, nested)
+                         else F.col(f.name) for f in df.schema.fields])
+        df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     else:
-        writer.parquet(path)
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read back a written output with the schema it was written with (nested columns of a
+    CSV output are parsed back from their JSON text)."""
     if fmt == "csv":
-        return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+        nested = (StructType, ArrayType, MapType)
+        text_schema = StructType([f if not isinstance(f.dataType, nested) else
+                                  StructField(f.name, StringType())
+                                  for f in schema.fields])
+        df = spark.read.schema(text_schema).options(**CSV_READ_OPTIONS).csv(path)
+        return df.select(*[F.from_json(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, nested)
+                           else F.col(f.name) for f in schema.fields])
     return spark.read.schema(schema).parquet(path)
