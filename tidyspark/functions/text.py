@@ -20,6 +20,14 @@ WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
+# The same characters as one string, for ``btrim``: trimming a character set runs without
+# a regular expression and is several times faster than the pattern form.
+WHITESPACE_CHARS = "".join(chr(code) for code in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+))
+# The six ASCII white-space characters (the ``\s`` class of Java regular expressions).
+ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
 EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 ONLY_WHITESPACE = rf"^{WHITESPACE_CLASS}+$"
 LETTER_RUNS = r"\p{L}+|\P{L}+"
@@ -42,7 +50,7 @@ def null_if_token(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
