@@ -105,3 +105,31 @@ def test_email_is_idempotent_and_ignores_case_and_padding(spark):
     twice = once.select(S.email_expr("v").alias("v"))
     assert once.collect() == twice.collect()
     assert once.first().v == "élise.b@mail.fr"
+
+
+def test_birth_dates_equal_trying_each_layout_in_order(spark):
+    """The shape-directed parser gives what trying every layout in order with a date
+    parser gives, on awkward dates and on every birth date text of the smallest table."""
+    import os
+
+    from tidyspark.functions.dates import BIRTH_DATE_FORMATS, BIRTH_DATE_SHAPE, parse_day_first_date
+    from tidyspark.functions.text import strip
+
+    def by_layouts(c):
+        s = strip(c)
+        parsed = F.coalesce(*[F.try_to_date(s, fmt) for fmt in BIRTH_DATE_FORMATS])
+        return F.when(s.rlike(BIRTH_DATE_SHAPE) & (F.year(parsed) >= 1), parsed)
+
+    awkward = ["29/02/2020", "29/02/2021", "02/29/2021", "13/13/2020", "0/5/2020", "31/04/2020",
+               "04/31/2020", "2020-2-30", "0000-01-01", "01-01-0000", " 1/2/2020 ", "1/2/20201",
+               "2020-1-1", "12/11/2010", "00/01/2020", "1-13-2020", "1990-04-03 10:00:00", "",
+               None, "2020/01/02", "2020-001-01", "1/1/1", " 12-11-1999\t"]
+    values = spark.createDataFrame([(v,) for v in awkward], "naissance string")
+    root = os.environ.get("TEST_DATA_DIR")
+    if root:
+        values = values.unionByName(
+            spark.read.parquet(f"{root}/sf0.001/customer_records.parquet").select("naissance"))
+    rows = values.select(by_layouts(F.col("naissance")).alias("a"),
+                         parse_day_first_date(F.col("naissance")).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+    assert sum(r.b is not None for r in rows) > 10

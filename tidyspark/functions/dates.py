@@ -20,15 +20,34 @@ BIRTH_DATE_SHAPE = (
 ORDER_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
+def _date_or_null(y: Column, m: Column, d: Column) -> Column:
+    """The date y-m-d, or null when the three numbers name no calendar day."""
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(y, m, d, zero, zero, zero).cast("date")
+
+
 def parse_day_first_date(c: Column) -> Column:
     """Strip, then return the date given by the first layout that names a real date.
 
     One shape check rejects what the layouts must not accept (three-digit days, five-digit
-    years); ``try_to_date`` then tries the layouts in order. Year 0 is rejected.
+    years). Each shape then fixes where day, month and year sit: a four-digit first part
+    is ``yyyy-M-d``; a dash with the year last is ``d-M-yyyy``; a slash is ``d/M/yyyy``,
+    else ``M/d/yyyy`` when that names no real date. The parts are cut out and assembled
+    with ``try_make_*``, so no format parser runs and a failed layout costs no exception.
+    Year 0 is rejected.
     """
     s = strip(c)
-    parsed = F.coalesce(*[F.try_to_date(s, fmt) for fmt in BIRTH_DATE_FORMATS])
-    return F.when(s.rlike(BIRTH_DATE_SHAPE) & (F.year(parsed) >= 1), parsed)
+    parts = F.split(s, "[/-]")
+    first, second, third = (F.get(parts, i).cast("int") for i in range(3))
+    year_first = F.length(F.get(parts, 0)) == 4
+    parsed = (
+        F.when(year_first, _date_or_null(first, second, third))
+        .when(s.contains("/"), F.coalesce(_date_or_null(third, second, first),
+                                          _date_or_null(third, first, second)))
+        .otherwise(_date_or_null(third, second, first))
+    )
+    year = F.when(year_first, first).otherwise(third)
+    return F.when(s.rlike(BIRTH_DATE_SHAPE) & (year >= 1), parsed)
 
 
 def parse_exact_timestamp(c: Column) -> Column:
