@@ -55,13 +55,15 @@ def strip(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """A non-empty value made only of white space."""
-    return _col(c).rlike(ONLY_WHITESPACE)
+    c = _col(c)
+    return (c != "") & (strip(c) == "")
 
 
 def is_padded(c: Column | str) -> Column:
     """A value with leading or trailing white space that is not blank."""
     c = _col(c)
-    return c.rlike(EDGE_WHITESPACE) & ~c.rlike(ONLY_WHITESPACE)
+    stripped = strip(c)
+    return (stripped != c) & (stripped != "")
 
 
 def title_case(c: Column | str) -> Column:

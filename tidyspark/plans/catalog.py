@@ -20,7 +20,7 @@ from tidyspark.operators.standardize import (
     weight_from_unit_expr,
 )
 from tidyspark.session import default_output_dir
-from tidyspark.sources.sink import read_output, write_table
+from tidyspark.sources.sink import read_output, write_split, write_table
 from tidyspark.functions.text import ASCII_WHITESPACE
 from tidyspark.sources.tables import CATALOG_COLUMNS, read_catalogs, read_category_map
 
@@ -79,7 +79,11 @@ def clean_catalog(catalogs: DataFrame, mapping: DataFrame, strict: bool = False,
                   seq: tuple[str, ...] = ("row_no",)) -> CatalogTables:
     """All outputs of the catalog job. ``seq`` names the columns giving row order within
     a source."""
-    merged = merge_catalogs(catalogs, mapping, strict)
+    return catalog_outputs(merge_catalogs(catalogs, mapping, strict), seq)
+
+
+def catalog_outputs(merged: DataFrame, seq: tuple[str, ...] = ("row_no",)) -> CatalogTables:
+    """The catalog job's outputs from merged, standardised rows (with ``_missing``)."""
     complete = merged.filter(~F.col("_missing"))
     order = ["source_rank", *seq, "map_seq"]
     clean = keep_first(complete, ["sku"], order).select(*CATALOG_COLUMNS)
@@ -89,9 +93,13 @@ def clean_catalog(catalogs: DataFrame, mapping: DataFrame, strict: bool = False,
 
 def run_catalog_job(catalogs: DataFrame, mapping: DataFrame, out_dir: str,
                     fmt: str = "parquet", seq: tuple[str, ...] = ("row_no",)) -> CatalogTables:
-    """Write catalog_canonique, catalog_missing and kpi_catalog under ``out_dir``."""
+    """Write catalog_canonique, catalog_missing and kpi_catalog under ``out_dir``.
+
+    Rows are standardised and mapped once into ``catalog_standardized`` (always Parquet)
+    and the three outputs are derived from it."""
     spark = catalogs.sparkSession
-    t = clean_catalog(catalogs, mapping, seq=seq)
+    merged = write_split(merge_catalogs(catalogs, mapping), f"{out_dir}/catalog_standardized")
+    t = catalog_outputs(merged, seq)
     names = {"clean": "catalog_canonique", "missing": "catalog_missing", "kpi": "kpi_catalog"}
     out = {}
     for attr, name in names.items():

@@ -18,7 +18,7 @@ from tidyspark.operators.standardize import (
     phone_international_expr,
 )
 from tidyspark.session import default_output_dir
-from tidyspark.sources.sink import read_output, write_table
+from tidyspark.sources.sink import read_output, write_split, write_table
 from tidyspark.sources.tables import CLIENT_COLUMNS, read_clients
 
 CLIENT_KEY = "email"
@@ -85,7 +85,11 @@ def clients_kpi_strict(raw: DataFrame, std: DataFrame | None = None) -> DataFram
 
 def clean_clients(clients: DataFrame, seq: tuple[str, ...] = ("rec_id",)) -> ClientTables:
     """All outputs of the client job. ``seq`` names the columns giving record order."""
-    std = standardize_clients(clients)
+    return client_outputs(standardize_clients(clients), seq)
+
+
+def client_outputs(std: DataFrame, seq: tuple[str, ...] = ("rec_id",)) -> ClientTables:
+    """The client job's outputs from standardised records (with ``_missing``)."""
     complete = std.filter(~F.col("_missing"))
     clean = keep_first(complete, [CLIENT_KEY], list(seq)).select(*CLIENT_COLUMNS)
     missing = std.filter("_missing").select(*seq, *CLIENT_COLUMNS)
@@ -94,9 +98,13 @@ def clean_clients(clients: DataFrame, seq: tuple[str, ...] = ("rec_id",)) -> Cli
 
 def run_clients_job(clients: DataFrame, out_dir: str, fmt: str = "parquet",
                     seq: tuple[str, ...] = ("rec_id",)) -> ClientTables:
-    """Write clients_clean, clients_missing and kpi_clients under ``out_dir``."""
+    """Write clients_clean, clients_missing and kpi_clients under ``out_dir``.
+
+    Records are standardised once into ``clients_standardized`` (always Parquet) and the
+    three outputs are derived from it."""
     spark = clients.sparkSession
-    t = clean_clients(clients, seq)
+    std = write_split(standardize_clients(clients), f"{out_dir}/clients_standardized")
+    t = client_outputs(std, seq)
     names = {"clean": "clients_clean", "missing": "clients_missing", "kpi": "kpi_clients"}
     out = {}
     for attr, name in names.items():

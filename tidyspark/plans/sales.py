@@ -25,7 +25,7 @@ from tidyspark.operators.standardize import (
     order_time_expr,
 )
 from tidyspark.session import default_output_dir
-from tidyspark.sources.sink import read_output, write_table
+from tidyspark.sources.sink import read_output, write_split, write_table
 from tidyspark.sources.tables import SALES_COLUMNS, read_sales
 
 SALE_KEYS = ["order_id", "customer_email"]
@@ -151,29 +151,40 @@ def clean_sales(sales: DataFrame, seq: tuple[str, ...] = ("line_id",)) -> SalesT
     )
 
 
+PARSED_LINES = "sales_lines_parsed"
+
+
 def run_sales_job(sales: DataFrame, out_dir: str, fmt: str = "parquet",
                   seq: tuple[str, ...] = ("line_id",)) -> SalesTables:
     """Write the five sales outputs under ``out_dir`` and return them read back.
 
-    The clean table is written first; revenue and figures are computed from the written
-    table, so the deduplication shuffle runs once.
+    Lines are parsed once into ``sales_lines_parsed`` (always Parquet); missing lines,
+    refunds and kept sales are derived from it. The clean table is written before revenue
+    and figures, which are computed from the written table, so the deduplication shuffle
+    runs once.
     """
     spark = sales.sparkSession
-    t = clean_sales(sales, seq)
+    tagged = write_split(tag_sales(sales), f"{out_dir}/{PARSED_LINES}")
+    converted = converted_lines(tagged, seq)
+    clean_lazy = kept_sales(converted, seq).select(*OUTPUT_COLUMNS)
+    missing = missing_lines(tagged, seq)
+    refunds = refund_lines(converted)
     paths = {name: f"{out_dir}/{name}" for name in
              ("sales_clean", "sales_missing", "sales_refunds", "daily_revenue", "kpi_sales")}
-    write_table(t.clean, paths["sales_clean"], fmt)
-    clean = read_output(spark, paths["sales_clean"], t.clean.schema, fmt)
-    write_table(t.missing, paths["sales_missing"], fmt)
-    write_table(t.refunds, paths["sales_refunds"], fmt)
-    write_table(revenue_by_timestamp(clean).coalesce(1), paths["daily_revenue"], fmt)
-    write_table(sales_kpi(tag_sales(sales), clean), paths["kpi_sales"], fmt)
+    write_table(clean_lazy, paths["sales_clean"], fmt)
+    clean = read_output(spark, paths["sales_clean"], clean_lazy.schema, fmt)
+    write_table(missing, paths["sales_missing"], fmt)
+    write_table(refunds, paths["sales_refunds"], fmt)
+    revenue = revenue_by_timestamp(clean).coalesce(1)
+    write_table(revenue, paths["daily_revenue"], fmt)
+    kpi = sales_kpi(tagged, clean)
+    write_table(kpi, paths["kpi_sales"], fmt)
     return SalesTables(
         clean=clean,
-        missing=read_output(spark, paths["sales_missing"], t.missing.schema, fmt),
-        refunds=read_output(spark, paths["sales_refunds"], t.refunds.schema, fmt),
-        revenue=read_output(spark, paths["daily_revenue"], t.revenue.schema, fmt),
-        kpi=read_output(spark, paths["kpi_sales"], t.kpi.schema, fmt),
+        missing=read_output(spark, paths["sales_missing"], missing.schema, fmt),
+        refunds=read_output(spark, paths["sales_refunds"], refunds.schema, fmt),
+        revenue=read_output(spark, paths["daily_revenue"], revenue.schema, fmt),
+        kpi=read_output(spark, paths["kpi_sales"], kpi.schema, fmt),
     )
 
 

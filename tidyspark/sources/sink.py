@@ -59,3 +59,18 @@ def read_output(spark: SparkSession, path: str, schema: StructType, fmt: str = "
         return df.select(*[F.from_json(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, nested)
                            else F.col(f.name) for f in schema.fields])
     return spark.read.schema(schema).parquet(path)
+
+
+def write_split(df: DataFrame, path: str, flag: str = "_missing",
+                partition_name: str = "incomplete") -> DataFrame:
+    """Write ``df`` as Parquet partitioned by its boolean column ``flag`` and return the
+    written table with the columns of ``df`` in their order.
+
+    Jobs write their parsed rows once this way and derive every output from the written
+    table: the raw input is scanned and parsed once however many outputs follow, lineage
+    is cut at a durable table, and a filter on ``flag`` reads only its own partition.
+    """
+    staged = df.withColumnRenamed(flag, partition_name)
+    staged.write.mode("overwrite").partitionBy(partition_name).parquet(path)
+    back = df.sparkSession.read.schema(staged.schema).parquet(path)
+    return back.withColumnRenamed(partition_name, flag).select(*df.columns)
