@@ -93,6 +93,7 @@ def test_fuzzy_duplicates_group_one_person(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_fuzzy_groups_have_one_birth_date(spark, data_root, scale):
     records = nullify_tokens(spark.read.parquet(f"{data_root}/{scale}/customer_records.parquet"))
-    got = fuzzy_duplicates(records)
+    got = fuzzy_duplicates(records, both=False)
+    assert got.count() > 0 or scale == "sf0.001"
     sizes = got.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"), F.first("group_records").alias("g"))
     assert sizes.filter(F.col("n") != F.col("g")).count() == 0
