@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidyspark.plans.catalog import clean_catalog
@@ -97,3 +98,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     a = sorted(tuple(r) for r in clean_sales(feed).clean.collect())
     b = sorted(tuple(r) for r in clean_sales(feed.repartition(13)).clean.collect())
     assert a == b
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_one_pass_sales_figures_equal_figures_from_the_clean_table(spark, data_root, scale):
+    from tidyspark.plans.sales import kept_sales, converted_lines, sales_kpi, sales_kpi_from_lines, tag_sales
+    from tidyspark.sources.tables import read_sales
+    tagged = tag_sales(read_sales(spark, f"{data_root}/{scale}"))
+    clean = kept_sales(converted_lines(tagged)).select("order_id", "customer_email", "order_date", "amount")
+    assert sales_kpi(tagged, clean).first() == sales_kpi_from_lines(tagged).first()

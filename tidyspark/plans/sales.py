@@ -134,6 +134,51 @@ def sales_kpi(tagged: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def sales_kpi_from_lines(tagged: DataFrame, seq: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The figures of ``sales_kpi`` in one pass over the tagged lines, with no clean table.
+
+    Lines are grouped by sale key (null for lines that are not sales, which form one
+    group). Per key, the line count and the missing and refund counts add up to the line
+    figures; ``min_by`` over ``seq`` gives the kept line's date and amount checks; the
+    number of non-null keys is the number of kept sales. The grouped aggregate is partial
+    on the map side, so a hot key or the non-sale group is one row per task in the shuffle.
+    """
+    sale = ~F.col("_missing") & (F.col("amount_eur") >= 0)
+    order = F.col(seq[0]) if len(seq) == 1 else F.struct(*seq)
+    keyed = normalize_sales_keys(tagged).select(
+        F.when(sale, F.col("order_id")).alias("_order_key"),
+        F.when(sale, F.col("customer_email")).alias("_email_key"),
+        "_missing",
+        (~F.col("_missing") & (F.col("amount_eur") < 0)).alias("_refund"),
+        order.alias("_order"),
+        F.col("order_ts").isNull().alias("_no_date"),
+        F.col("amount_eur").isNull().alias("_no_amount"),
+    )
+    per_key = keyed.groupBy("_order_key", "_email_key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("_missing").alias("missing"),
+        F.count_if("_refund").alias("refunds"),
+        F.min_by("_no_date", "_order").alias("kept_no_date"),
+        F.min_by("_no_amount", "_order").alias("kept_no_amount"),
+    )
+    kept = F.col("_order_key").isNotNull()
+    zero = F.lit(0).cast("bigint")
+    total = per_key.agg(
+        F.coalesce(F.sum("lines"), zero).cast("bigint").alias("rows_before"),
+        F.count_if(kept).alias("rows_after"),
+        F.coalesce(F.sum("missing"), zero).cast("bigint").alias("missing_rows"),
+        F.count_if(kept & F.col("kept_no_date")).alias("invalid_dates"),
+        F.count_if(kept & F.col("kept_no_amount")).alias("invalid_amounts"),
+        F.coalesce(F.sum("refunds"), zero).cast("bigint").alias("refund_rows"),
+    )
+    return total.select(
+        "rows_before", "rows_after",
+        (F.col("rows_before") - F.col("rows_after") - F.col("missing_rows")
+         - F.col("refund_rows")).alias("duplicates_removed"),
+        "missing_rows", "invalid_dates", "invalid_amounts", "refund_rows",
+    )
+
+
 def clean_sales(sales: DataFrame, seq: tuple[str, ...] = ("line_id",)) -> SalesTables:
     """All outputs of the sales job from raw lines (null tokens already null). ``seq``
     names the columns giving the feed order (line_id for the feed)."""
@@ -147,7 +192,7 @@ def clean_sales(sales: DataFrame, seq: tuple[str, ...] = ("line_id",)) -> SalesT
         missing=missing,
         refunds=refunds,
         revenue=revenue_by_timestamp(clean),
-        kpi=sales_kpi(tagged, clean),
+        kpi=sales_kpi_from_lines(tagged, seq),
     )
 
 
