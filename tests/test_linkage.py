@@ -41,6 +41,20 @@ def test_components_of_a_chain_and_isolated_nodes(spark):
     assert got == brute_force_components(range(1, 9), edges_list)
 
 
+def test_components_of_a_long_shuffled_chain(spark):
+    import random
+    # A made-up path of 150 nodes whose ids are shuffled along it, plus a hub key shared
+    # by every tenth node, so labels must travel far in both directions.
+    ids = list(range(1, 151))
+    random.Random(7).shuffle(ids)
+    edges_list = [(ids[i], f"k{i}") for i in range(149)] + [(ids[i + 1], f"k{i}") for i in range(149)]
+    edges_list += [(n, "hub") for n in ids[120::10]]
+    nodes = spark.createDataFrame([(i,) for i in ids + [151]], "node long")
+    edges = spark.createDataFrame(edges_list, "node long, key string")
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == brute_force_components(ids + [151], edges_list)
+
+
 def _keys(records):
     return records.select(
         "rec_id",

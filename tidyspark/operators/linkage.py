@@ -8,37 +8,62 @@ on the map side), not a quadratic pair list.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.session import remove_folder, scratch_folder
+
 # Accented Latin letters and their plain forms, for comparing names across spellings.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿœæ"
 PLAIN = "aaaaaaceeeeiiiinooooouuuuyyoa"
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 50) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has ``node`` (long); ``edges`` has ``node`` and ``key``: two nodes are linked
-    when they share a key. Labels are propagated node -> key -> node as minima until no
-    label changes; each round's labels are checkpointed (to ``spark.checkpoint.dir``) so
-    the plan stays short however many rounds run. Returns ``node``, ``component``.
+    when they share a key. Each round takes, per node, the smallest label among the nodes
+    sharing one of its keys (node -> key -> node, two grouped minima), then the label of
+    the node its label names (pointer jumping, so a long chain settles in a logarithmic
+    number of rounds). Labels only decrease, so the rounds end.
+
+    Both steps of a round are written as Parquet tables in a new folder under
+    ``spark.checkpoint.dir`` and read back: lineage and plan stay one round long, a lost
+    executor costs at most the current step, and the self-join of the jump joins two reads
+    of one table. A round's tables are deleted once the next round is written; the last
+    round's labels stay, as the result is read from them. Returns ``node``, ``component``.
     """
+    spark = nodes.sparkSession
+    folder = scratch_folder(spark, "components")
     edges = edges.select("node", "key").distinct()
     labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_iterations):
+    written: list[str] = []
+
+    def cut(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written.append(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    for round_no in itertools.count():
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         reached = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        updated = (labels.join(reached, "node", "left")
-                   .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.col("reached") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+        stepped = cut(labels.join(reached, "node", "left").select(
+            "node", F.col("label").alias("_before"),
+            F.least("label", F.coalesce("reached", "label")).alias("label")), f"{round_no}-step")
+        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("_parent"))
+        jumped = stepped.join(parents, "label", "left").select(
+            "node", F.least("label", F.coalesce("_parent", "label")).alias("label"),
+            (F.least("label", F.coalesce("_parent", "label")) < F.col("_before")).alias("_changed"))
+        updated = cut(jumped, f"{round_no}-labels")
+        for old in written[:-1]:
+            remove_folder(spark, old)
+        del written[:-1]
+        labels = updated.select("node", "label")
+        if updated.filter(F.col("_changed")).limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_iterations} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 

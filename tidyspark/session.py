@@ -8,6 +8,7 @@ progress) lives under the folder the cluster names in ``spark.checkpoint.dir``,
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +65,16 @@ def input_tag(*parts: str) -> str:
 def default_output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """The output folder of ``job`` run over ``source_dir``."""
     return f"{output_root(spark)}/{job}-{input_tag(source_dir)}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name under the checkpoint root for intermediate tables of one run."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate tables. Only for folders the caller created in the
+    same run under ``scratch_folder``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
