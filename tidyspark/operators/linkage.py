@@ -24,21 +24,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has ``node`` (long); ``edges`` has ``node`` and ``key``: two nodes are linked
-    when they share a key. Each round takes, per node, the smallest label among the nodes
-    sharing one of its keys (node -> key -> node, two grouped minima), then the label of
-    the node its label names (pointer jumping, so a long chain settles in a logarithmic
-    number of rounds). Labels only decrease, so the rounds end.
-
-    Both steps of a round are written as Parquet tables in a new folder under
-    ``spark.checkpoint.dir`` and read back: lineage and plan stay one round long, a lost
-    executor costs at most the current step, and the self-join of the jump joins two reads
-    of one table. A round's tables are deleted once the next round is written; the last
-    round's labels stay, as the result is read from them. Returns ``node``, ``component``.
+    when they share a key. Each key first becomes a star (every node of the key linked to
+    the key's smallest node), so no pairs are formed. The links are then rewritten by
+    alternating large-star and small-star steps (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014) until they no longer change; each step is a grouped
+    minimum per node and a join back on the node, and the rounds needed grow with the log
+    of the graph size, not with its diameter. At the end every node links straight to its
+    component's smallest node.
+
+    Every round's links are written as a Parquet table in a new folder under
+    ``spark.checkpoint.dir`` and read back: lineage and plan stay one round long and a lost
+    executor costs at most the current round. A round's table is deleted once the next
+    round's is written. Returns ``node``, ``component``.
     """
     spark = nodes.sparkSession
     folder = scratch_folder(spark, "components")
-    edges = edges.select("node", "key").distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
+    member = edges.select("node", "key").distinct()
+    key_root = member.groupBy("key").agg(F.min("node").alias("root"))
+    links = _ordered(member.join(key_root, "key").select(F.col("node").alias("a"),
+                                                         F.col("root").alias("b")))
     written: list[str] = []
 
     def cut(df: DataFrame, name: str) -> DataFrame:
@@ -47,24 +51,45 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         written.append(path)
         return spark.read.schema(df.schema).parquet(path)
 
+    links = cut(links, "start")
     for round_no in itertools.count():
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        reached = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        stepped = cut(labels.join(reached, "node", "left").select(
-            "node", F.col("label").alias("_before"),
-            F.least("label", F.coalesce("reached", "label")).alias("label")), f"{round_no}-step")
-        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("_parent"))
-        jumped = stepped.join(parents, "label", "left").select(
-            "node", F.least("label", F.coalesce("_parent", "label")).alias("label"),
-            (F.least("label", F.coalesce("_parent", "label")) < F.col("_before")).alias("_changed"))
-        updated = cut(jumped, f"{round_no}-labels")
+        updated = cut(_small_star(_large_star(links)), f"round-{round_no}")
+        unchanged = (updated.join(links, ["hi", "lo"], "left_anti").limit(1).count() == 0
+                     and links.join(updated, ["hi", "lo"], "left_anti").limit(1).count() == 0)
         for old in written[:-1]:
             remove_folder(spark, old)
         del written[:-1]
-        labels = updated.select("node", "label")
-        if updated.filter(F.col("_changed")).limit(1).count() == 0:
+        links = updated
+        if unchanged:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    parent = links.select(F.col("hi").alias("node"), F.col("lo").alias("_root"))
+    return nodes.select("node").join(parent, "node", "left").select(
+        "node", F.coalesce("_root", "node").alias("component"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Undirected links from columns ``a``, ``b``: one row ``hi`` > ``lo`` per link."""
+    return (pairs.filter(F.col("a") != F.col("b"))
+            .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+            .distinct())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest of the node and its
+    neighbours."""
+    both = links.select(F.col("hi").alias("x"), F.col("lo").alias("y")).unionByName(
+        links.select(F.col("lo").alias("x"), F.col("hi").alias("y")))
+    smallest = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+    larger = both.filter(F.col("y") > F.col("x"))
+    return _ordered(larger.join(smallest, "x").select(F.col("y").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and each of its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = links.join(smallest, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    own = smallest.select(F.col("hi").alias("a"), F.col("m").alias("b"))
+    return _ordered(moved.unionByName(own))
 
 
 def with_group_size(df: DataFrame, group_col: str, size_col: str) -> DataFrame:
