@@ -236,19 +236,21 @@ def run_sales_job(sales: DataFrame, out_dir: str, fmt: str = "parquet",
 def sales_row_status(sales: DataFrame) -> DataFrame:
     """One row per feed line (copies included) with the outcome the job gives it.
 
-    Copies of a redelivered line share line_id and values, so lines are first collapsed
-    per line_id with a copy count (groups of a few rows). The kept sale of each key comes
-    from ``keep_first`` and is matched back by line_id, a join on a unique key, so a key
-    held by many lines never lands in one task. Copies are then expanded again: the first
-    copy keeps the line's status, further copies of a kept sale are duplicates.
+    Copies of a redelivered line share line_id and values, so lines are collapsed per
+    line_id with a copy count (groups of a few rows). The kept sale of each key comes from
+    ``keep_first`` over the raw lines (copies tie on line_id and the map-side limit drops
+    them, so this branch needs no collapse) and is matched back by line_id, a join on a
+    unique key, so a key held by many lines never lands in one task. Copies are then
+    expanded again: the first copy keeps the line's status, further copies of a kept sale
+    are duplicates.
     """
     lines = sales.groupBy("line_id").agg(
         F.count(F.lit(1)).alias("_copies"),
         *[F.first(c).alias(c) for c in SALES_COLUMNS],
     )
     tagged = tag_sales(lines)
-    converted = converted_lines(tagged)
-    kept_ids = kept_sales(converted).select("line_id", F.lit(True).alias("_kept"))
+    kept_ids = (kept_sales(converted_lines(tag_sales(sales)))
+                .select("line_id", F.lit(True).alias("_kept")))
     status = (
         F.when(F.col("_missing"), "missing")
         .when(F.col("amount_eur").isNull(), "invalid_amount")
