@@ -28,8 +28,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the key's smallest node), so no pairs are formed. The links are then rewritten by
     alternating large-star and small-star steps (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014) until they no longer change; each step is a grouped
-    minimum per node and a join back on the node, and the rounds needed grow with the log
-    of the graph size, not with its diameter. At the end every node links straight to its
+    minimum per node and a join back on the node, and the rounds needed are bounded by the
+    square of the log of the graph size, not by its diameter. At the end every node links straight to its
     component's smallest node.
 
     Every round's links are written as a Parquet table in a new folder under
