@@ -107,3 +107,17 @@ def test_one_pass_sales_figures_equal_figures_from_the_clean_table(spark, data_r
     tagged = tag_sales(read_sales(spark, f"{data_root}/{scale}"))
     clean = kept_sales(converted_lines(tagged)).select("order_id", "customer_email", "order_date", "amount")
     assert sales_kpi(tagged, clean).first() == sales_kpi_from_lines(tagged).first()
+
+
+def test_keep_first_with_a_condition_equals_filter_then_keep_first(spark):
+    from tidyspark.operators.quality import keep_first
+    # Made-up rows: key "a" has its earliest row failing the condition, key "b" only
+    # failing or null values, key "c" several passing rows.
+    rows = [(1, "a", -5), (2, "a", 3), (3, "a", 4), (4, "b", -1), (5, "b", None),
+            (6, "c", 0), (7, "c", 9), (8, None, 2), (9, None, 1)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long")
+    got = keep_first(df.repartition(3), ["k"], ["seq"], where=F.col("v") >= 0)
+    want = keep_first(df.filter(F.col("v") >= 0), ["k"], ["seq"])
+    assert got.columns == df.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert sorted(r.seq for r in got.collect()) == [2, 6, 8]

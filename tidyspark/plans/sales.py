@@ -77,8 +77,10 @@ def sale_lines(converted: DataFrame) -> DataFrame:
 
 
 def kept_sales(converted: DataFrame, seq: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """The first sale per (order_id, customer_email) in ``seq`` order."""
-    return keep_first(sale_lines(converted), SALE_KEYS, seq)
+    """The first sale per (order_id, customer_email) in ``seq`` order. The sale test
+    (amount zero or more) is applied with the deduplication, so the euro amount is
+    computed once per line."""
+    return keep_first(normalize_sales_keys(converted), SALE_KEYS, seq, where=F.col("amount") >= 0)
 
 
 def revenue_by_timestamp(clean: DataFrame) -> DataFrame:
