@@ -84,9 +84,8 @@ def clean_catalog(catalogs: DataFrame, mapping: DataFrame, strict: bool = False,
 
 def catalog_outputs(merged: DataFrame, seq: tuple[str, ...] = ("row_no",)) -> CatalogTables:
     """The catalog job's outputs from merged, standardised rows (with ``_missing``)."""
-    complete = merged.filter(~F.col("_missing"))
     order = ["source_rank", *seq, "map_seq"]
-    clean = keep_first(complete, ["sku"], order).select(*CATALOG_COLUMNS)
+    clean = keep_first(merged, ["sku"], order, where=~F.col("_missing")).select(*CATALOG_COLUMNS)
     missing = merged.filter("_missing").select("source", *seq, *CATALOG_COLUMNS)
     return CatalogTables(clean=clean, missing=missing, kpi=catalog_kpi(merged))
 

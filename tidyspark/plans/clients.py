@@ -90,8 +90,7 @@ def clean_clients(clients: DataFrame, seq: tuple[str, ...] = ("rec_id",)) -> Cli
 
 def client_outputs(std: DataFrame, seq: tuple[str, ...] = ("rec_id",)) -> ClientTables:
     """The client job's outputs from standardised records (with ``_missing``)."""
-    complete = std.filter(~F.col("_missing"))
-    clean = keep_first(complete, [CLIENT_KEY], list(seq)).select(*CLIENT_COLUMNS)
+    clean = keep_first(std, [CLIENT_KEY], list(seq), where=~F.col("_missing")).select(*CLIENT_COLUMNS)
     missing = std.filter("_missing").select(*seq, *CLIENT_COLUMNS)
     return ClientTables(clean=clean, missing=missing, kpi=clients_kpi(std))
 
