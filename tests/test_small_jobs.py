@@ -121,3 +121,15 @@ def test_keep_first_with_a_condition_equals_filter_then_keep_first(spark):
     assert got.columns == df.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert sorted(r.seq for r in got.collect()) == [2, 6, 8]
+
+
+def test_clean_clients_and_catalog_do_not_depend_on_partitioning(spark, data_root):
+    from tidyspark.sources.tables import read_catalogs, read_category_map, read_clients
+    records = read_clients(spark, f"{data_root}/odd")
+    a = sorted(map(tuple, clean_clients(records).clean.collect()), key=str)
+    b = sorted(map(tuple, clean_clients(records.repartition(7)).clean.collect()), key=str)
+    assert a == b and len(a) > 0
+    catalogs, mapping = read_catalogs(spark, f"{data_root}/odd"), read_category_map(spark, f"{data_root}/odd")
+    c = sorted(map(tuple, clean_catalog(catalogs, mapping).clean.collect()), key=str)
+    d = sorted(map(tuple, clean_catalog(catalogs.repartition(5), mapping).clean.collect()), key=str)
+    assert c == d and len(c) > 0
