@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tidyspark.functions.text import strip
 
 # Birth-date layouts, tried in this order: day/month/year, year-month-day, day-month-year,
-# month/day/year; one- or two-digit day and month, four-digit year.
+# month/day/year; one- or two-digit day and month, four-digit year. Written as date-parser
+# patterns; ``parse_day_first_date`` reads the same layouts by shape without a parser.
 BIRTH_DATE_FORMATS = ["d/M/yyyy", "yyyy-M-d", "d-M-yyyy", "M/d/yyyy"]
 BIRTH_DATE_SHAPE = (
     r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$|^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
