@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import null_if_token, strip
+from tidyspark.operators.combine import broadcast_if_small
 from tidyspark.sources.tables import CATALOG_COLUMNS, CLIENT_COLUMNS, SALES_COLUMNS, read_table
 
 # One field: at the start of the line or after a comma, either a quoted field (followed by
@@ -64,7 +65,8 @@ def records(lines: DataFrame, kind: str | list[str]) -> DataFrame:
 
     Each line's fields are unquoted once (one array expression); the position of every
     expected column is computed once per file on the header row, so each column is a
-    single array lookup.
+    single array lookup. The header table has one row per file; after a row-count check
+    it is broadcast, so data lines are never shuffled and a large file is no hot key.
     """
     kinds = [kind] if isinstance(kind, str) else kind
     expected = EXPECTED_COLUMNS[kinds[0]]
@@ -77,7 +79,7 @@ def records(lines: DataFrame, kind: str | list[str]) -> DataFrame:
     data = (parsed.filter(F.col("line_no") > 0)
             .select("file_name", "line_no", "kind",
                     F.transform("fields", lambda f: null_if_token(unquote(f))).alias("values")))
-    joined = data.join(heads, "file_name")
+    joined = data.join(broadcast_if_small(heads), "file_name")
     return joined.select("file_name", "line_no", "kind",
                          *[F.try_element_at("values", F.col(f"_pos_{c}")).alias(c) for c in expected])
 
