@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyspark.session import checkpoint_root
+
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,15 +29,8 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-class BoundedCache(dict):
-    """A dictionary that computes missing values and starts afresh at ``limit`` entries, so
-    that a long-lived worker's memory stays bounded whatever the number of distinct words."""
-
-    def __init__(self, compute: Callable, limit: int):
-        self.compute, self.limit = compute, limit
-
-    def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the cluster's shared checkpoint folder, so that later
+    steps neither repeat its work nor depend on the executors that did it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
