@@ -25,46 +25,53 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has ``node`` (long); ``edges`` has ``node`` and ``key``: two nodes are linked
     when they share a key. Each key first becomes a star (every node of the key linked to
-    the key's smallest node), so no pairs are formed. The links are then rewritten by
-    alternating large-star and small-star steps (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014) until they no longer change; each step is a grouped
-    minimum per node and a join back on the node, and the rounds needed are bounded by the
-    square of the log of the graph size, not by its diameter. At the end every node links straight to its
-    component's smallest node.
+    the key's smallest node), so no pairs are formed. Returns ``node``, ``component``.
+    """
+    member = edges.select("node", "key").distinct()
+    key_root = member.groupBy("key").agg(F.min("node").alias("root"))
+    parent = linked_roots(member.join(key_root, "key").select(
+        F.col("node").alias("a"), F.col("root").alias("b")))
+    return nodes.select("node").join(parent, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component"))
+
+
+def linked_roots(pairs: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected with, of every node but the
+    roots themselves. ``pairs`` has undirected links ``a``, ``b``.
+
+    The links are rewritten by alternating large-star and small-star steps (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014) until they no longer change; each
+    step is a grouped minimum per node and a join back on the node, and the rounds needed are
+    bounded by the square of the log of the graph size, not by its diameter. At the end every
+    node links straight to its component's smallest node.
 
     Every round's links are written as a Parquet table in a new folder under
     ``spark.checkpoint.dir`` and read back: lineage and plan stay one round long and a lost
     executor costs at most the current round. A round's table is deleted once the next
-    round's is written. Returns ``node``, ``component``.
+    round's is written. Two rounds' links are equal if their count and hash sum are.
     """
-    spark = nodes.sparkSession
+    spark = pairs.sparkSession
     folder = scratch_folder(spark, "components")
-    member = edges.select("node", "key").distinct()
-    key_root = member.groupBy("key").agg(F.min("node").alias("root"))
-    links = _ordered(member.join(key_root, "key").select(F.col("node").alias("a"),
-                                                         F.col("root").alias("b")))
     written: list[str] = []
 
-    def cut(df: DataFrame, name: str) -> DataFrame:
+    def cut(df: DataFrame, name: str) -> tuple[DataFrame, tuple]:
         path = f"{folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         written.append(path)
-        return spark.read.schema(df.schema).parquet(path)
+        df = spark.read.schema(df.schema).parquet(path)
+        state = df.agg(F.count("hi"), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first()
+        return df, tuple(state)
 
-    links = cut(links, "start")
+    links, state = cut(_ordered(pairs), "start")
     for round_no in itertools.count():
-        updated = cut(_small_star(_large_star(links)), f"round-{round_no}")
-        unchanged = (updated.join(links, ["hi", "lo"], "left_anti").limit(1).count() == 0
-                     and links.join(updated, ["hi", "lo"], "left_anti").limit(1).count() == 0)
+        links, updated = cut(_small_star(_large_star(links)), f"round-{round_no}")
         for old in written[:-1]:
             remove_folder(spark, old)
         del written[:-1]
-        links = updated
-        if unchanged:
+        if updated == state:
             break
-    parent = links.select(F.col("hi").alias("node"), F.col("lo").alias("_root"))
-    return nodes.select("node").join(parent, "node", "left").select(
-        "node", F.coalesce("_root", "node").alias("component"))
+        state = updated
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
