@@ -5,8 +5,8 @@ others are sketched by minima of hash functions. Documents that agree in all min
 share a bucket and are candidates, if the low bits kept of their minima, compared by counting
 bits, let the similarity be high enough. Candidates are confirmed on their full sets.
 
-No bucket forms all its pairs. First every member is compared with the bucket's smallest
-document only, which joins nearly all that belong together. Then only members that are still
+No bucket forms all its pairs. First every member is compared with one center of the bucket
+only, which joins nearly all that belong together. Then only members that are still
 in different components are compared.
 """
 
@@ -30,6 +30,7 @@ BANDS, BAND_ROWS = 35, 5
 KEPT_BITS = 4
 COMPARED = 128  # minima whose low bits are kept, 16 to a 64-bit number
 SHINGLES_AT_ONCE = 2048
+BLOCK_SHINGLES = 2_000_000
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1 << 32, size=(BANDS * BAND_ROWS, 1), dtype=np.uint32) | np.uint32(1)
@@ -136,6 +137,50 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def links_between_components(members: DataFrame, roots: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between members of a bucket that are still in different components.
+
+    Buckets whose members are all in one component have nothing left to compare. The others
+    are dealt into blocks of bounded size, and each pair of blocks is compared in one task on
+    the full sets. Only links that join components are returned, not all similar pairs.
+    """
+    placed = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("key", "doc_id", F.coalesce("root", "doc_id").alias("root")))
+    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    apart = settled(placed.join(split.select("key"), "key"))
+    sets = shingle_sets(docs.select(F.col("doc_id").cast("long"), "text").join(
+        apart.select("doc_id").distinct(), "doc_id", "left_semi")).dropDuplicates(["doc_id"])
+    apart = apart.join(sets, "doc_id")
+    blocks = apart.groupBy("key").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (apart.join(blocks, "key").withColumn("own", own).withColumn("other", other)
+            .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
+            .select("key", "first", "second", "doc_id", "root", "shingles")
+            .groupBy("key", "first", "second").applyInArrow(joining_links, "a long, b long").distinct())
+
+
+def joining_links(members: pa.Table) -> pa.Table:
+    """For each member, one similar member of every other component in the table, if any. The
+    largest component's members are only compared with, not compared themselves."""
+    ids, roots = members["doc_id"].to_numpy(), members["root"].to_numpy()
+    values, counts = np.unique(roots, return_counts=True)
+    sets = members["shingles"].combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    _, code = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    marked = np.zeros(len(code) and code.max() + 1, bool)
+    found = []
+    for i in np.flatnonzero(roots != values[counts.argmax()]):
+        own = code[starts[i]:starts[i] + sizes[i]]
+        marked[own] = True
+        shared = np.add.reduceat(marked[code], starts, dtype=np.int64)
+        marked[own] = False
+        similar = np.flatnonzero((100 * shared >= SIMILAR_PERCENT * (sizes + sizes[i] - shared)) & (roots != roots[i]))
+        for j in similar[np.unique(roots[similar], return_index=True)[1]]:
+            found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -149,8 +194,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                      .agg(F.min(F.struct("doc_id", "keys", "bits")).alias("first")).select("same", "first.*"))
     bits = unique.select("doc_id", "bits")
     members = unique.select("doc_id", F.explode("keys").alias("key"))
-    shared = (members.groupBy("key").agg(F.min("doc_id").alias("center"), F.count("doc_id").alias("n"))
-              .filter("n > 1"))
+    # Each bucket has a center of its own choice, so a document meets many others.
+    shared = (members.groupBy("key").agg(
+        F.min(F.struct(F.xxhash64("key", "doc_id"), "doc_id"))["doc_id"].alias("center"),
+        F.count("doc_id").alias("n")).filter("n > 1"))
     members = settled(members.join(shared, "key").filter("doc_id != center"))
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -158,20 +205,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .join(bits.select(F.col("doc_id").alias("b"), F.col("bits").alias("bits_b")), "b"))
         return both.filter(may_be_similar(F.col("bits_a"), F.col("bits_b"))).select("a", "b")
 
-    with_center = settled(similar(members.select(F.col("center").alias("a"), F.col("doc_id").alias("b"))))
+    with_center = settled(similar(members.select(
+        F.least("center", "doc_id").alias("a"), F.greatest("center", "doc_id").alias("b"))))
     links = settled(confirmed(with_center, docs))
     roots = linked_roots(links)
 
-    # Members of a bucket that are still apart, without its center.
-    apart = (members.filter("n > 2").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select("key", "doc_id", F.coalesce("root", "doc_id").alias("root")))
-    mixed_keys = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    apart = settled(apart.join(mixed_keys, "key").select("key", "doc_id", "root").join(bits, "doc_id"))
-    a, b = apart.alias("a"), apart.alias("b")
-    rest = settled(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-                          & (F.col("a.root") != F.col("b.root")) & may_be_similar(F.col("a.bits"), F.col("b.bits")))
-                   .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-    more = settled(confirmed(rest, docs))
+    more = settled(links_between_components(members.filter("n > 2"), roots, docs))
     roots = linked_roots(links.unionByName(more))
 
     component = unique.select("same", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left").select(
