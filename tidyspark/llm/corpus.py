@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyspark.session import checkpoint_root
 
@@ -34,3 +35,18 @@ def settled(df: DataFrame) -> DataFrame:
     steps neither repeat its work nor depend on the executors that did it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def named_spans(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Counts and texts of the ``spans`` (``start``, ``place`` in ``kinds``, ``end``) of documents.
+
+    The last of ``kinds`` is the one of spans that a method adds to the fixed patterns; the
+    digest ``base_sha256`` leaves it out.
+    """
+    name = lambda s: F.concat_ws(":", F.element_at(F.array(*map(F.lit, kinds)), s["place"] + 1), s["start"], s["end"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["place"] == kinds.index(kind))).cast("long")
+    base = F.filter("spans", lambda s: s["place"] < len(kinds) - 1)
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in kinds[:-1]],
+        F.sha2(F.array_join(F.transform(base, name), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", name), ",").alias("spans"), count(kinds[-1]).alias(f"n_{kinds[-1]}"))

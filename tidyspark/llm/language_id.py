@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm.corpus import read_documents
+from tidyspark.llm.corpus import read_documents, unused_name
 
 UNDETERMINED = "und"
 SWITCH_COST = 12.0
@@ -247,3 +247,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     found = identify(docs, learn(docs.filter(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts that have no language (null, or no letter in them), by a model
+    learned from their own ``lang``."""
+    key = unused_name(docs, "rejected_id")
+    rejected = (identify(docs, learn(docs)).filter(F.col("lang_pred") == UNDETERMINED)
+                .select(F.col("doc_id").alias(key)).distinct())
+    return docs.join(rejected, docs["doc_id"] == F.col(key), "left_anti")

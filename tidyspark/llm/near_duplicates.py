@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidyspark.llm.corpus import read_documents, settled, unused_name
 from tidyspark.operators.linkage import linked_roots
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # A pair at the least similarity shares no bucket with a probability of one in a million.
 BANDS, BAND_ROWS = 35, 5
@@ -74,13 +74,13 @@ def sketch(shingle_set: np.ndarray) -> tuple[list[int], list[int]]:
     return keys.view(np.int64).tolist(), bits.view(np.int64).tolist()
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``same`` (a digest of the whole set), ``keys`` and ``bits``."""
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, same, keys, bits = [], [], [], []
             for text in batch.column(1).to_pylist():
-                own = shingles(text or "")
+                own = shingles(text or "", words)
                 size.append(len(own))
                 same.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
                 for to, values in zip((keys, bits), sketch(own) if len(own) else (None, None)):
@@ -94,11 +94,11 @@ def sketches(docs: DataFrame) -> DataFrame:
         sketch_batches, "doc_id long, n_shingles long, same binary, keys array<long>, bits array<long>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and its full set of ``shingles``."""
     def batches_of_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text or "").view(np.int64) for text in batch.column(1).to_pylist()]
+            sets = [shingles(text or "", words).view(np.int64) for text in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -124,11 +124,11 @@ def may_be_similar(a: Column, b: Column) -> Column:
     return COMPARED - different >= limit
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough. Only the texts of documents
     in pairs are cut into shingles."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = shingle_sets(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"))
+    sets = shingle_sets(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"), words)
     sets = settled(sets.dropDuplicates(["doc_id"]))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -137,7 +137,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def links_between_components(members: DataFrame, roots: DataFrame, docs: DataFrame) -> DataFrame:
+def links_between_components(members: DataFrame, roots: DataFrame, docs: DataFrame,
+                             words: int) -> DataFrame:
     """Links ``a``, ``b`` between members of a bucket that are still in different components.
 
     Buckets whose members are all in one component have nothing left to compare. The others
@@ -149,7 +150,7 @@ def links_between_components(members: DataFrame, roots: DataFrame, docs: DataFra
     split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     apart = settled(placed.join(split.select("key"), "key"))
     sets = shingle_sets(docs.select(F.col("doc_id").cast("long"), "text").join(
-        apart.select("doc_id").distinct(), "doc_id", "left_semi")).dropDuplicates(["doc_id"])
+        apart.select("doc_id").distinct(), "doc_id", "left_semi"), words).dropDuplicates(["doc_id"])
     apart = apart.join(sets, "doc_id")
     blocks = apart.groupBy("key").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
     own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -181,14 +182,14 @@ def joining_links(members: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links between similar documents, and
     ``kept`` marks the document that has it. Documents without text or words are linked with
     nothing and kept, as are rows without an id. Rows that repeat an id share its component.
     """
-    sketched = settled(sketches(docs))
+    sketched = settled(sketches(docs, words))
     # One document for each distinct set; copies, however many, go no further.
     unique = settled(sketched.filter("same is not null and doc_id is not null").groupBy("same")
                      .agg(F.min(F.struct("doc_id", "keys", "bits")).alias("first")).select("same", "first.*"))
@@ -207,10 +208,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     with_center = settled(similar(members.select(
         F.least("center", "doc_id").alias("a"), F.greatest("center", "doc_id").alias("b"))))
-    links = settled(confirmed(with_center, docs))
+    links = settled(confirmed(with_center, docs, words))
     roots = linked_roots(links)
 
-    more = settled(links_between_components(members.filter("n > 2"), roots, docs))
+    more = settled(links_between_components(members.filter("n > 2"), roots, docs, words))
     roots = linked_roots(links.unionByName(more))
 
     component = unique.select("same", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left").select(
@@ -222,8 +223,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-duplicate components of all documents."""
-    return near_duplicates(read_documents(spark, tables_dir))
+    """Near-duplicate components of all documents, by shingles of four words."""
+    return near_duplicates(read_documents(spark, tables_dir), words=4)
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyspark.llm.corpus import read_documents, settled, unused_name
+from tidyspark.llm.corpus import named_spans, read_documents, settled, unused_name
 
 # Kinds in the order of spans that start together. (?i:) only touches ASCII letters.
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -189,11 +189,4 @@ def redact_secrets(docs: DataFrame, max_false_share: float = MAX_FALSE_SHARE) ->
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of all documents: how many of each fixed kind, a digest of those spans, and all
     spans as ``kind:start:end``."""
-    found = find_secrets(read_documents(spark, tables_dir))
-    name = lambda s: F.concat_ws(":", F.element_at(F.array(*map(F.lit, KINDS)), s["place"] + 1), s["start"], s["end"])
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["place"] == KINDS.index(kind))).cast("long")
-    base = F.filter("spans", lambda s: s["place"] < KINDS.index("random"))
-    return found.select(
-        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
-        F.sha2(F.array_join(F.transform(base, name), ","), 256).alias("base_sha256"),
-        F.array_join(F.transform("spans", name), ",").alias("spans"), count("random").alias("n_random"))
+    return named_spans(find_secrets(read_documents(spark, tables_dir)), KINDS)
