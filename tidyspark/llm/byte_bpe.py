@@ -22,12 +22,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm.corpus import read_documents, tokenizer_file
+from tidyspark.llm.corpus import in_slices, read_documents, tokenizer_file
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE_RUN = re.compile(r" \s")
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-REMEMBERED_CHUNKS = 800_000
+REMEMBERED_CHUNKS = 400_000
 # Longer chunks are rarely met again and would make the memory of a worker unbounded.
 REMEMBERED_LENGTH = 64
 LONG = 256  # bytes; longer pre-tokens are merged one by one
@@ -236,7 +236,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = codec.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())],
                                   ["doc_id", "token_ids"])
@@ -252,7 +252,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             decoded = [codec.decode(ids or b"") for ids in batch.column(1).to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())],
                                   ["doc_id", "token_ids", "decoded"])

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from tidyspark.session import checkpoint_root
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+SLICE_BYTES = 4_000_000
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,6 +35,17 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], text: int = 1, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts of column ``text`` come to about ``most_bytes`` at a
+    time: words as Python objects take many times the memory of their text."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(np.diff(size // most_bytes)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder, so that later
     steps neither repeat its work nor depend on the executors that did it."""

@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm.corpus import read_documents, unused_name
+from tidyspark.llm.corpus import in_slices, read_documents, unused_name
 
 UNDETERMINED = "und"
 SWITCH_COST = 12.0
 TRAINING_DOCUMENTS = 4000
 GROUP_KINDS = 100_000
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 SCORED_AT_ONCE = 20_000
 # First code point of the blocks of a script; a block ends where the next one begins.
 SCRIPT_STARTS = [
@@ -227,9 +227,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang, score, parts = zip(*label(shared.value, [t or "" for t in batch.column(1).to_pylist()])) \
-                if batch.num_rows else ((), (), ())
+        for batch in in_slices(batches):
+            lang, score, parts = zip(*label(shared.value, [t or "" for t in batch.column(1).to_pylist()]))
             yield pa.record_batch([batch.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64()),
                                    pa.array(parts, SPAN_TYPE)], ["doc_id", "lang_pred", "score", "spans"])
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm.corpus import named_spans, read_documents
+from tidyspark.llm.corpus import in_slices, named_spans, read_documents
 
 # Kinds in the order of spans that start together.
 KINDS = ["email", "ip", "card", "phone", "likely"]
@@ -177,7 +177,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(learn(docs))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             spans = [fixed_spans(text) for text in texts]
             more = [(i, a, b) for i, text in enumerate(texts) for a, b in candidates(text) if not overlaps(a, b, spans[i])]

@@ -18,10 +18,10 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm.corpus import read_documents, tokenizer_file
+from tidyspark.llm.corpus import in_slices, read_documents, tokenizer_file
 
 SPACE = "\u2581"  # stands for a space in pieces
-REMEMBERED_PRE_TOKENS = 1_000_000
+REMEMBERED_PRE_TOKENS = 400_000
 # Longer pre-tokens are rarely met again and would make the memory of a worker unbounded.
 REMEMBERED_LENGTH = 64
 UNKNOWN = (1 << 20) - 1  # symbol of characters outside the vocabulary
@@ -159,7 +159,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(model.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             counts = counter.count([text or "" for text in batch.column(1).to_pylist()])
             size = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
             yield pa.record_batch([batch.column(0), size, pa.array(counts, pa.int64())],
