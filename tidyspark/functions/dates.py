@@ -18,7 +18,7 @@ BIRTH_DATE_SHAPE = (
 )
 
 # The order-time layout: yyyy-MM-dd HH:mm:ss with every field zero-padded.
-ORDER_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ORDER_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _date_or_null(y: Column, m: Column, d: Column) -> Column:

@@ -11,6 +11,9 @@ USD_TO_EUR = "0.92"
 # Type of every money column: exact decimals, so sums do not depend on partitioning.
 MONEY = "decimal(28,8)"
 
+# Type of a number before it is rounded to cents, so that it is rounded only once.
+UNROUNDED = "decimal(38,18)"
+
 # Optional sign, digits with at most one dot, optional exponent.
 SIGNED_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Digits with at most one dot.

@@ -106,5 +106,6 @@ def with_group_size(df: DataFrame, group_col: str, size_col: str) -> DataFrame:
 
 
 def name_key(c: Column) -> Column:
-    """Lower case, accents removed, letters only: 'Élise-Marie ' and 'elise marie' agree."""
-    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), r"[^a-z]", "")
+    """Lower case, accents removed, letters of any script only: 'Élise-Marie ' and
+    'elise marie' agree."""
+    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), r"[^\p{L}]", "")

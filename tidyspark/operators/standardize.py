@@ -14,6 +14,7 @@ from tidyspark.functions.dates import parse_day_first_date, parse_exact_timestam
 from tidyspark.functions.numbers import (
     MINUS_DECIMAL,
     MONEY,
+    UNROUNDED,
     UNSIGNED_DECIMAL,
     USD_TO_EUR,
     parse_decimal,
@@ -148,7 +149,7 @@ def price_expr(c: Column | str, usd_rate: str = USD_TO_EUR) -> Column:
     text mentioning ``$`` or ``usd`` is converted at ``usd_rate``. Rounded half-up to cents;
     signs are lost; unreadable text (no digits, two dots) is null."""
     digits = F.regexp_replace(F.replace(_c(c), F.lit(","), F.lit(".")), r"[^0-9.]", "")
-    value = parse_decimal(digits, UNSIGNED_DECIMAL)
+    value = parse_decimal(digits, UNSIGNED_DECIMAL, UNROUNDED)
     converted = F.when(is_dollar_text(c), value * F.lit(usd_rate).cast("decimal(10,4)")) \
         .otherwise(value)
     return round_money(converted)
@@ -163,10 +164,11 @@ def price_by_currency_expr(price: Column | str, currency: Column | str,
     txt = strip(_c(price))
     body = F.regexp_replace(txt, r"[^0-9.,]", "")
     # "1.299,00" -> "1299.00"; "1,299" -> "1299"; "12,5" -> "12.5"
-    number = F.regexp_replace(F.regexp_replace(body, r"[.,]([0-9]{1,2})$", "#$1"), r"[.,]", "")
+    # "0.125" -> "0.125": thousands don't begin with a zero
+    number = F.regexp_replace(F.regexp_replace(body, r"[.,]([0-9]{1,2})$|(?<=^0)[.,]([0-9]+)$", "#$1$2"), r"[.,]", "")
     number = F.replace(number, F.lit("#"), F.lit("."))
     value = parse_decimal(number, UNSIGNED_DECIMAL)
-    signed = F.when(txt.startswith("-"), -value).otherwise(value)
+    signed = F.when(txt.rlike(r"^[^0-9]*-\s*[0-9.,]"), -value).otherwise(value)
     cur = F.upper(strip(_c(currency)))
     upper_txt = F.upper(txt)
     dollar = upper_txt.contains("$") | upper_txt.contains("USD") | cur.isin(*DOLLAR_LABELS)
@@ -207,10 +209,10 @@ def amount_expr(amount: Column | str, currency: Column | str, usd_rate: str = US
     kept unrounded."""
     keep = r"[^0-9.-]" if signed else r"[^0-9.]"
     text = F.regexp_replace(_c(amount), keep, "")
-    value = parse_decimal(text, MINUS_DECIMAL if signed else UNSIGNED_DECIMAL, MONEY)
+    value = parse_decimal(text, MINUS_DECIMAL if signed else UNSIGNED_DECIMAL, UNROUNDED)
     dollar = F.upper(strip(_c(currency))).isin(*DOLLAR_LABELS)
     rated = round_money(value * F.lit(usd_rate).cast("decimal(10,4)"))
-    return F.when(dollar, rated).otherwise(value)
+    return F.when(dollar, rated).otherwise(value.try_cast(MONEY))
 
 
 def order_time_expr(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ from tidyspark.operators.standardize import (
 )
 from tidyspark.session import default_output_dir
 from tidyspark.sources.sink import read_output, write_split, write_table
-from tidyspark.functions.text import ASCII_WHITESPACE
+from tidyspark.functions.text import strip
 from tidyspark.sources.tables import CATALOG_COLUMNS, read_catalogs, read_category_map
 
 CATALOG_REQUIRED = ["sku", "name", "category", "weight", "price"]
@@ -51,7 +51,7 @@ def merge_catalogs(catalogs: DataFrame, mapping: DataFrame, strict: bool = False
                .withColumns({"weight": weight,
                              "price": price_by_currency_expr("price", "currency")})
                .withColumn("weight_unit", F.when(F.col("weight").isNotNull(), F.lit("kg"))))
-        sku = F.upper(F.btrim(F.col("sku"), F.lit(ASCII_WHITESPACE)))
+        sku = F.upper(strip(F.col("sku")))
     else:
         std = catalogs.withColumns({"weight": weight_from_text_expr("weight"),
                                     "price": price_expr("price")})

@@ -8,18 +8,18 @@ from tidyspark.plans.sales_sql import sales_steps
 from tidyspark.sources.tables import CATALOG_COLUMNS, CLIENT_COLUMNS, SALES_COLUMNS
 
 # Fields of a line (RE2 has no look-ahead; the files hold well-formed quoted fields).
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _unquote(f: str) -> str:
-    return (f"(CASE WHEN regexp_matches({f}, '^\"(?:[^\"]|\"\")*\"$') "
+    return (f"(CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') "
             f"THEN replace({f}[2:-2], '\"\"', '\"') ELSE {f} END)")
 
 
 _PARSED = f"""
 parsed AS (
   SELECT file_name, line_no, regexp_extract(file_name, '([^/]+)_[0-9]+\\.csv$', 1) AS kind,
-         regexp_extract_all(line, '{_FIELD}', 1) AS fields
+         regexp_extract_all(',' || line, '{_FIELD}', 1) AS fields
   FROM export_lines
 ),
 heads AS (

@@ -222,7 +222,7 @@ def run_sales_job(sales: DataFrame, out_dir: str, fmt: str = "parquet",
     clean = read_output(spark, paths["sales_clean"], clean_lazy.schema, fmt)
     write_table(missing, paths["sales_missing"], fmt)
     write_table(refunds, paths["sales_refunds"], fmt)
-    revenue = revenue_by_timestamp(clean).coalesce(1)
+    revenue = revenue_by_timestamp(clean)
     write_table(revenue, paths["daily_revenue"], fmt)
     kpi = sales_kpi(tagged, clean)
     write_table(kpi, paths["kpi_sales"], fmt)

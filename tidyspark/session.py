@@ -49,12 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def durable_root(spark: SparkSession) -> str:
+    """The shared folder that stays the same from session to session. Spark gives every session
+    a checkpoint folder of its own inside the one that is configured."""
+    return checkpoint_root(spark).rpartition("/")[0]
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their tables when no output folder is given."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_root(spark) + "/tidyspark-outputs"
+    return durable_root(spark) + "/tidyspark-outputs"
 
 
 def input_tag(*parts: str) -> str:
@@ -72,6 +78,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder of intermediate tables. Only for folders the caller created in the
     same run under ``scratch_folder``."""

@@ -19,10 +19,9 @@ from tidyspark.functions.text import null_if_token, strip
 from tidyspark.operators.combine import broadcast_if_small
 from tidyspark.sources.tables import CATALOG_COLUMNS, CLIENT_COLUMNS, SALES_COLUMNS, read_table
 
-# One field: at the start of the line or after a comma, either a quoted field (followed by
-# a comma or the end of the line) or any run of non-comma characters.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED = r'^"(?:[^"]|"")*"$'
+# One field after its comma: either a quoted field (followed by a comma or the end of the
+# line) or any run of non-comma characters. Possessive, so that long fields need no stack.
+FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 KIND = r"([^/]+)_[0-9]+\.csv$"
 
 EXPECTED_COLUMNS = {
@@ -34,14 +33,16 @@ EXPECTED_COLUMNS = {
 
 
 def fields_of(line: Column) -> Column:
-    """The raw (still quoted) fields of a CSV line, in order."""
-    return F.regexp_extract_all(line, F.lit(FIELD), 1)
+    """The raw (still quoted) fields of a CSV line, in order. A comma in front gives the first
+    field one too, so that an empty first field counts."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
     """Remove the enclosing quotes of a quoted field and undouble its inner quotes."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def kind_of(file_name: Column) -> Column:

@@ -32,6 +32,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "multiLine": "true",  # values may hold line breaks
     "encoding": "UTF-8",
 }
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyspark.functions.text import null_if_token
 from tidyspark.plans.clients import standardize_clients
-from tidyspark.session import checkpoint_root, input_tag
+from tidyspark.session import durable_root, input_tag
 from tidyspark.sources.tables import CLIENT_COLUMNS
 from tidyspark.streaming.incremental import IncrementalTable, file_stream, run_stream
 
@@ -47,5 +47,5 @@ def clients_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFram
     returned table equals the batch job's clean clients."""
     schema = spark.read.parquet(f"{source_dir}/{CLIENTS_FILE}").schema
     stream = file_stream(spark, source_dir, schema, CLIENTS_FILE)
-    root = f"{checkpoint_root(spark)}/tidyspark-streams/clients_upsert-{input_tag(source_dir)}"
+    root = f"{durable_root(spark)}/tidyspark-stream-state/clients_upsert-{input_tag(source_dir)}"
     return upsert_clients_from(stream, root)
