@@ -1,11 +1,15 @@
 """Record linkage checked against a brute-force union-find."""
 
+import datetime
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from tidyspark.operators.linkage import connected_components
+from tidyspark.operators.linkage import connected_components, similar_names
 from tidyspark.operators.standardize import email_expr, phone_international_expr
-from tidyspark.plans.linkage import fuzzy_duplicates, identity_clusters
+from tidyspark.plans.clients import standardize_clients_strict
+from tidyspark.plans.linkage import client_history, fuzzy_duplicates, identity_clusters, merge_clients, with_person
 from tidyspark.sources.tables import nullify_tokens
 
 
@@ -42,7 +46,6 @@ def test_components_of_a_chain_and_isolated_nodes(spark):
 
 
 def test_components_of_a_long_shuffled_chain(spark):
-    import random
     # A made-up path of 150 nodes whose ids are shuffled along it, plus a hub key shared
     # by every tenth node, so labels must travel far in both directions.
     ids = list(range(1, 151))
@@ -84,30 +87,58 @@ def test_identity_clusters_ignore_row_order(spark, data_root):
     assert a == b
 
 
-def test_fuzzy_duplicates_group_one_person(spark):
-    cols = "rec_id long, id string, nom string, prenom string, email string, telephone string, pays string, naissance string"
-    # Made-up records for the test: 1, 2 and 3 are one person spelled three ways with two
-    # addresses; 4 has the same names but another birth date; 5 and 6 share everything.
-    rows = [
-        (1, "C1", "Lefèvre", "Élise", "elise@example.com", "0612345678", "fr", "03/04/1990"),
-        (2, "C2", "LEFEVRE ", "elise", "e.lefevre@example.org", "0612345678", "fr", "1990-04-03"),
-        (3, "C3", "Le-Fevre", "Elise", "elise@example.com", "0699999999", "fr", "3-4-1990"),
-        (4, "C4", "Lefevre", "Elise", "other@example.com", "0611111111", "fr", "04/04/1990"),
-        (5, "C5", "Martin", "Paul", "paul@example.com", "0622222222", "be", "01/01/1980"),
-        (6, "C6", "Martin", "Paul", "paul@example.com", "0622222222", "be", "01/01/1980"),
-    ]
-    got = fuzzy_duplicates(spark.createDataFrame(rows, cols)).collect()
-    assert sorted(r.rec_id for r in got) == [1, 2, 3]
-    assert {r.group_id for r in got} == {1}
-    assert all(r.group_records == 3 and r.distinct_emails == 2 and r.distinct_phones == 2 for r in got)
-    both = fuzzy_duplicates(spark.createDataFrame(rows, cols), both=True).collect()
-    assert sorted(r.rec_id for r in both) == [1, 2, 3]
+def edits(a, b):
+    """Plain edit distance."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_similar_names_match_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    # Made-up names: short ones over few letters, and long ones with an edit somewhere.
+    long = ["".join(rng.choices("abcж", k=n)) for n in (24, 25, 26, 60)]
+    names = ["".join(rng.choices("abж", k=rng.randint(1, 5))) for _ in range(60)] + long
+    names += [n[:i] + x + n[i + cut:] for n in long for i in (0, 7, len(n) // 2, len(n) - 1) for cut, x in ((1, ""), (0, "z"), (1, "z"))]
+    names = sorted(set(names))
+    rows = [(i, "d" if i % 9 else "e", n, "x" * (i % 3 + 1)) for i, n in enumerate(names)]
+    people = spark.createDataFrame(rows, "person long, day string, nom string, prenom string")
+    want = {(a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and a[1] == b[1]
+            and edits(a[2], b[2]) <= 1 and edits(a[3], b[3]) <= 1}
+    assert {tuple(r) for r in similar_names(people, "day", ["nom", "prenom"]).collect()} == want and want
+
+
+RECORDS = ("source string, rec_id long, record long, exported_at timestamp, id string, nom string, prenom string, "
+           "email string, telephone string, pays string, naissance string")
+
+
+def test_persons_and_their_master_records(spark):
+    # Made-up records: 1 to 3 are one person over a chain of spellings, 4 and 5 sound alike only,
+    # 6 and 7 have Cyrillic names, 8 has no birth date.
+    day = [datetime.datetime(2025, 1, i + 1) for i in range(9)]
+    rows = [(1, "Lefevre", "Élise", "a@x.org", "0612345678", "03/04/1990"), (2, "LEFEVR ", "élise", "b@x.org", None, "1990-04-03"),
+            (3, "Lefer", "Élise", None, "0699999999", "3-4-1990"), (4, "Martin", "Paul", "c@x.org", "0611111111", "01/01/1980"),
+            (5, "Mortimer", "Phil", "d@x.org", "0622222222", "01/01/1980"), (6, "Иванов", "Пётр", "e@x.org", "0633333333", "02/01/1980"),
+            (7, "Иванова", "Пётр", "f@x.org", "0644444444", "02/01/1980"), (8, "Lefevre", "Élise", "g@x.org", None, None)]
+    records = standardize_clients_strict(spark.createDataFrame(
+        [("customer_records", n, n, day[n], f"C{n}", nom, prenom, email, phone, "fr", born)
+         for n, nom, prenom, email, phone, born in rows], RECORDS))
+    found = {r.rec_id: (r.records, r.first_rec_id) for r in fuzzy_duplicates(records).collect()}
+    assert found == {1: (3, 1), 2: (3, 1), 3: (3, 1), 6: (2, 6), 7: (2, 6)}
+    master = {r.first_rec_id: r for r in merge_clients(with_person(records)).collect()}
+    assert set(master) == {1, 4, 5, 6, 8} and sum(r.records for r in master.values()) == 8
+    assert (master[1].nom, master[1].email, master[1].telephone) == ("Lefer", "b@x.org", "33699999999")
+    assert fuzzy_duplicates(records.limit(0)).count() == merge_clients(with_person(records.limit(0))).count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_fuzzy_groups_have_one_birth_date(spark, data_root, scale):
-    records = nullify_tokens(spark.read.parquet(f"{data_root}/{scale}/customer_records.parquet"))
-    got = fuzzy_duplicates(records, both=False)
-    assert got.count() > 0 or scale == "sf0.001"
-    sizes = got.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"), F.first("group_records").alias("g"))
-    assert sizes.filter(F.col("n") != F.col("g")).count() == 0
+def test_history_has_one_open_version_for_each_client(spark, data_root, scale):
+    versions = client_history(spark, f"{data_root}/{scale}").collect()
+    by_client = {}
+    for v in sorted(versions, key=lambda v: (v.valid_from, v.rec_id)):
+        by_client.setdefault(v.id, []).append(v)
+    for own in by_client.values():
+        assert [v.valid_to for v in own] == [v.valid_from for v in own[1:]] + [None]

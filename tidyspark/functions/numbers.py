@@ -20,6 +20,8 @@ SIGNED_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 UNSIGNED_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # Optional leading minus, then digits with at most one dot.
 MINUS_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Lower-case text of an amount: a currency mark, a number with at most one dot or comma, a mark.
+NUMBER_WITH_MARK = r"^(€|\$|eur|usd)?(-?(?:[0-9]+[.,]?[0-9]*|[.,][0-9]+))(€|\$|eur|usd)?\z"
 
 
 def parse_plain_number(c: Column) -> Column:

@@ -5,48 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1 rows)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count was checked; otherwise the plain side,
-    which Spark joins by shuffling both inputs."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
 
 def map_categories(df: DataFrame, mapping: DataFrame, col: str = "category",
-                   keep_raw_as: str | None = None, first_per_key: bool = False) -> DataFrame:
+                   keep_raw_as: str | None = None) -> DataFrame:
     """Replace ``col`` by the mapping's target for every mapping row whose source equals the
     raw value exactly (case, spaces and accents count; null matches null). A key listed
     twice yields two rows; unmapped values become null. ``map_seq`` keeps the position of
     the mapping row for ordering fan-out copies.
-
-    ``first_per_key`` keeps only the first mapping row per key, so nothing fans out.
     """
     m = mapping.select(
         F.col("source_category").alias("_map_source"),
         F.col("target_category").alias("_map_target"),
         F.col("map_seq"),
     )
-    if first_per_key:
-        m = (m.groupBy("_map_source")
-             .agg(F.min_by(F.struct("_map_target", "map_seq"), "map_seq").alias("_m"))
-             .select("_map_source", "_m._map_target", "_m.map_seq"))
-    joined = df.join(broadcast_if_small(m), F.col(col).eqNullSafe(F.col("_map_source")), "left")
+    joined = df.join(m, F.col(col).eqNullSafe(F.col("_map_source")), "left")
     if keep_raw_as:
         joined = joined.withColumn(keep_raw_as, F.col(col))
     return joined.withColumn(col, F.col("_map_target")).drop("_map_source", "_map_target")
-
-
-def union_sources(*dfs: DataFrame) -> DataFrame:
-    """UNION ALL by column name; columns missing from an input are null."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out

@@ -9,15 +9,15 @@ on the map side), not a quadratic pair list.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.session import remove_folder, scratch_folder
 
-# Accented Latin letters and their plain forms, for comparing names across spellings.
-ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿœæ"
-PLAIN = "aaaaaaceeeeiiiinooooouuuuyyoa"
+# Up to this length a name is looked up by all ways to leave out one letter, longer ones by halves.
+SHORT_NAME = 24
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -105,7 +105,43 @@ def with_group_size(df: DataFrame, group_col: str, size_col: str) -> DataFrame:
     return df.join(sizes, group_col)
 
 
-def name_key(c: Column) -> Column:
-    """Lower case, accents removed, letters of any script only: 'Élise-Marie ' and
-    'elise marie' agree."""
-    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), r"[^\p{L}]", "")
+def name_letters(c: Column | str) -> Column:
+    """The letters of a name in lower case, of any script and with their accents."""
+    return F.regexp_replace(F.lower(c), r"[^\p{L}]", "")
+
+
+def one_edit_keys(name: Column) -> Column:
+    """Keys of a name, one of which is shared by any name with at most one letter inserted,
+    deleted or replaced.
+
+    Such short names are equal after leaving out one letter or none of each. Of long ones either
+    the first or the second half is the same, where the shorter name says what a half is.
+    """
+    size = F.length(name)
+    without = F.transform(F.sequence(F.lit(1), size), lambda i: F.concat(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, size)))
+    halves = lambda least: F.array(
+        F.concat_ws(" ", F.lit("start"), least, F.substring(name, F.lit(1), F.floor(least / 2).cast("int"))),
+        F.concat_ws(" ", F.lit("end"), least, F.right(name, F.ceil(least / 2).cast("int"))))
+    none = F.array().cast("array<string>")
+    return F.array_distinct(F.concat(
+        F.when(size <= SHORT_NAME + 1, F.concat(F.array(name), without)).otherwise(none),
+        F.when(size > SHORT_NAME, F.concat(halves(size - 1), halves(size))).otherwise(none)))
+
+
+def similar_names(people: DataFrame, same: str, names: list[str]) -> DataFrame:
+    """Links ``a``, ``b`` between rows of ``people`` (``person`` and the given columns, each
+    combination once) that are equal in ``same`` and at most one edit apart in each name.
+
+    Only rows that share a key of every name are compared. These are spellings of nearly the same
+    names, so they stay few however many people there are.
+    """
+    keys = reduce(lambda done, name: F.flatten(F.transform(done, lambda k: F.transform(
+        one_edit_keys(F.col(name)), lambda n: F.xxhash64(k, n)))), names, F.array(F.xxhash64(same)))
+    keyed = people.select("person", F.explode(F.array_distinct(keys)).alias("key"))
+    pairs = (keyed.withColumnRenamed("person", "a").join(keyed.withColumnRenamed("person", "b"), "key")
+             .filter("a < b").select("a", "b").distinct())
+    for side in ("a", "b"):
+        pairs = pairs.join(people.select(F.col("person").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in (same, *names)]), side)
+    close = [F.levenshtein(f"{name}_a", f"{name}_b", 1) >= 0 for name in names]
+    return pairs.filter(reduce(Column.__and__, close, F.col(f"{same}_a") == F.col(f"{same}_b"))).select("a", "b")

@@ -14,29 +14,6 @@ def any_null(columns: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
 
 
-def quarantine_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
-    """Rows with a null in any required column."""
-    return df.filter(any_null(required))
-
-
-def keep_complete(df: DataFrame, required: list[str]) -> DataFrame:
-    """Rows with every required column filled (the complement of the quarantine)."""
-    return df.filter(~any_null(required))
-
-
-def select_refunds(df: DataFrame, col: str = "amount") -> DataFrame:
-    return df.filter(F.col(col) < 0)
-
-
-def select_sales(df: DataFrame, col: str = "amount") -> DataFrame:
-    """Amounts of zero or more. A null amount is neither a sale nor a refund."""
-    return df.filter(F.col(col) >= 0)
-
-
-def drop_undated(df: DataFrame, col: str = "order_date") -> DataFrame:
-    return df.filter(F.col(col).isNotNull())
-
-
 def keep_first(df: DataFrame, keys: list[str], order_by: list[str | Column] | tuple,
                where: Column | None = None) -> DataFrame:
     """The first row per key in ``order_by`` order (ties: any one of the tied rows).

@@ -22,6 +22,14 @@ def long_series(kpi: DataFrame, dataset: str, metrics: list[str]) -> DataFrame:
     return kpi.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*items)))
 
 
+def summed_figures(*parts: DataFrame) -> DataFrame:
+    """One row with the figures of several one-row tables that have different columns."""
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in rows.columns])
+
+
 def kpi_series(clients_kpi: DataFrame, catalog_kpi: DataFrame, sales_kpi: DataFrame) -> DataFrame:
     """The figures of the three jobs as one long table (16 rows)."""
     parts = [long_series(df, name, SERIES_METRICS[name]) for name, df in

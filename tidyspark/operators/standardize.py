@@ -1,7 +1,7 @@
 """Standardisation of client, catalog and sales columns.
 
 Each ``*_expr`` function builds a native Column expression from a raw text column (null
-tokens already null); the DataFrame functions apply it in place. All are narrow
+tokens already null). All are narrow
 projections: no shuffle, whole-stage code generation, no Python evaluation.
 """
 
@@ -87,26 +87,6 @@ def birth_date_expr(c: Column | str) -> Column:
     return parse_day_first_date(_c(c))
 
 
-def standardize_emails(df: DataFrame, col: str = "email") -> DataFrame:
-    return df.withColumn(col, email_expr(col))
-
-
-def standardize_countries(df: DataFrame, col: str = "pays",
-                          aliases: dict[str, str] | None = None) -> DataFrame:
-    return df.withColumn(col, country_expr(col, aliases))
-
-
-def standardize_phones(df: DataFrame, col: str = "telephone",
-                       country_code: str = DEFAULT_COUNTRY_CODE,
-                       international: bool = False) -> DataFrame:
-    fn = phone_international_expr if international else phone_expr
-    return df.withColumn(col, fn(col, country_code))
-
-
-def standardize_dates(df: DataFrame, col: str = "naissance") -> DataFrame:
-    return df.withColumn(col, birth_date_expr(col))
-
-
 # --- catalog -------------------------------------------------------------------------
 
 def weight_from_text_expr(c: Column | str) -> Column:
@@ -155,50 +135,11 @@ def price_expr(c: Column | str, usd_rate: str = USD_TO_EUR) -> Column:
     return round_money(converted)
 
 
-def price_by_currency_expr(price: Column | str, currency: Column | str,
-                           usd_rate: str = USD_TO_EUR) -> Column:
-    """Signed euro price with an explicit decimal separator: a comma or dot followed by one
-    or two final digits is the decimal point, other commas and dots are thousands marks.
-    Dollars are recognised in the text or the currency column; a currency that is neither
-    euro nor dollar gives null."""
-    txt = strip(_c(price))
-    body = F.regexp_replace(txt, r"[^0-9.,]", "")
-    # "1.299,00" -> "1299.00"; "1,299" -> "1299"; "12,5" -> "12.5"
-    # "0.125" -> "0.125": thousands don't begin with a zero
-    number = F.regexp_replace(F.regexp_replace(body, r"[.,]([0-9]{1,2})$|(?<=^0)[.,]([0-9]+)$", "#$1$2"), r"[.,]", "")
-    number = F.replace(number, F.lit("#"), F.lit("."))
-    value = parse_decimal(number, UNSIGNED_DECIMAL)
-    signed = F.when(txt.rlike(r"^[^0-9]*-\s*[0-9.,]"), -value).otherwise(value)
-    cur = F.upper(strip(_c(currency)))
-    upper_txt = F.upper(txt)
-    dollar = upper_txt.contains("$") | upper_txt.contains("USD") | cur.isin(*DOLLAR_LABELS)
-    euro = (upper_txt.contains(EURO) | upper_txt.contains("EUR") | cur.isin("EUR", EURO)
-            | cur.isNull())
-    rated = signed * F.lit(usd_rate).cast("decimal(10,4)")
-    return round_money(F.when(dollar, rated).when(euro, signed))
-
-
 def sku_expr(c: Column | str) -> Column:
     """Stripped, upper-cased SKU; a missing SKU becomes the text ``NAN`` (one shared key)."""
     return F.upper(strip(F.coalesce(_c(c), F.lit("nan"))))
 
 
-def weights_from_text(df: DataFrame, col: str = "weight") -> DataFrame:
-    return df.withColumn(col, weight_from_text_expr(col))
-
-
-def weights_from_unit(df: DataFrame, col: str = "weight", unit_col: str = "weight_unit") -> DataFrame:
-    return df.withColumn(col, weight_from_unit_expr(col, unit_col))
-
-
-def standardize_prices(df: DataFrame, col: str = "price", usd_rate: str = USD_TO_EUR) -> DataFrame:
-    return df.withColumn(col, price_expr(col, usd_rate))
-
-
-def normalize_skus(df: DataFrame, col: str = "sku") -> DataFrame:
-    return df.withColumn(col, sku_expr(col))
-
-
 # --- sales ---------------------------------------------------------------------------
 
 def amount_expr(amount: Column | str, currency: Column | str, usd_rate: str = USD_TO_EUR,
@@ -219,27 +160,7 @@ def order_time_expr(c: Column | str) -> Column:
     return parse_exact_timestamp(_c(c))
 
 
-def convert_amounts(df: DataFrame, col: str = "amount", currency_col: str = "currency",
-                    usd_rate: str = USD_TO_EUR) -> DataFrame:
-    return df.withColumn(col, amount_expr(col, currency_col, usd_rate, signed=True))
-
-
-def convert_amounts_unsigned(df: DataFrame, col: str = "amount", currency_col: str = "currency",
-                             usd_rate: str = USD_TO_EUR) -> DataFrame:
-    """Like ``convert_amounts`` but signs are deleted; every row is stamped ``€``."""
-    df = df.withColumn(col, amount_expr(col, currency_col, usd_rate, signed=False))
-    return stamp_currency(df, currency_col)
-
-
-def parse_timestamps(df: DataFrame, col: str = "order_date") -> DataFrame:
-    return df.withColumn(col, order_time_expr(col))
-
-
 def normalize_sales_keys(df: DataFrame, id_col: str = "order_id",
                          email_col: str = "customer_email") -> DataFrame:
     """Strip order ids (case kept); strip and lower-case e-mails without validating them."""
     return df.withColumns({id_col: strip(F.col(id_col)), email_col: F.lower(strip(F.col(email_col)))})
-
-
-def stamp_currency(df: DataFrame, col: str = "currency", symbol: str = EURO) -> DataFrame:
-    return df.withColumn(col, F.lit(symbol))

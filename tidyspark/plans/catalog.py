@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.operators.combine import broadcast_if_small, map_categories
+from tidyspark.operators.combine import map_categories
 from tidyspark.operators.quality import any_null, keep_first
 from tidyspark.operators.standardize import (
     EURO,
-    price_by_currency_expr,
     price_expr,
     sku_expr,
     weight_from_text_expr,
@@ -21,8 +20,8 @@ from tidyspark.operators.standardize import (
 )
 from tidyspark.session import default_output_dir
 from tidyspark.sources.sink import read_output, write_split, write_table
-from tidyspark.functions.text import strip
-from tidyspark.sources.tables import CATALOG_COLUMNS, read_catalogs, read_category_map
+from tidyspark.functions.text import WHITESPACE_CLASS, strip
+from tidyspark.sources.tables import CATALOG_COLUMNS, read_catalogs, read_category_map, read_table
 
 CATALOG_REQUIRED = ["sku", "name", "category", "weight", "price"]
 
@@ -32,33 +31,15 @@ class CatalogTables:
     clean: DataFrame
     missing: DataFrame
     kpi: DataFrame
+    rows: DataFrame  # all rows, standardised and mapped
 
 
-def merge_catalogs(catalogs: DataFrame, mapping: DataFrame, strict: bool = False) -> DataFrame:
+def merge_catalogs(catalogs: DataFrame, mapping: DataFrame) -> DataFrame:
     """Standardised, mapped and merged catalog rows, one per (row, matching mapping row),
-    with ``raw_category``, ``map_seq`` and ``_missing``.
-
-    ``strict`` applies the documented intent instead of the original rules: weights by
-    their unit column when the text has no unit, signed prices read with the currency
-    column and an explicit decimal separator, one mapping row per key, null SKUs kept null
-    (and therefore quarantined).
-    """
-    if strict:
-        text_has_unit = F.lower(F.col("weight")).rlike("[a-z]")
-        weight = F.when(text_has_unit, weight_from_text_expr("weight")) \
-            .otherwise(weight_from_unit_expr("weight", "weight_unit"))
-        std = (catalogs
-               .withColumns({"weight": weight,
-                             "price": price_by_currency_expr("price", "currency")})
-               .withColumn("weight_unit", F.when(F.col("weight").isNotNull(), F.lit("kg"))))
-        sku = F.upper(strip(F.col("sku")))
-    else:
-        std = catalogs.withColumns({"weight": weight_from_text_expr("weight"),
-                                    "price": price_expr("price")})
-        sku = sku_expr("sku")
-    mapped = map_categories(std, mapping, "category", keep_raw_as="raw_category",
-                            first_per_key=strict)
-    return mapped.withColumns({"sku": sku, "currency": F.lit(EURO)}) \
+    with ``raw_category``, ``map_seq`` and ``_missing``."""
+    std = catalogs.withColumns({"weight": weight_from_text_expr("weight"), "price": price_expr("price")})
+    mapped = map_categories(std, mapping, "category", keep_raw_as="raw_category")
+    return mapped.withColumns({"sku": sku_expr("sku"), "currency": F.lit(EURO)}) \
         .withColumn("_missing", any_null(CATALOG_REQUIRED))
 
 
@@ -75,11 +56,11 @@ def catalog_kpi(merged: DataFrame) -> DataFrame:
                       "missing_rows")
 
 
-def clean_catalog(catalogs: DataFrame, mapping: DataFrame, strict: bool = False,
+def clean_catalog(catalogs: DataFrame, mapping: DataFrame,
                   seq: tuple[str, ...] = ("row_no",)) -> CatalogTables:
     """All outputs of the catalog job. ``seq`` names the columns giving row order within
     a source."""
-    return catalog_outputs(merge_catalogs(catalogs, mapping, strict), seq)
+    return catalog_outputs(merge_catalogs(catalogs, mapping), seq)
 
 
 def catalog_outputs(merged: DataFrame, seq: tuple[str, ...] = ("row_no",)) -> CatalogTables:
@@ -87,7 +68,7 @@ def catalog_outputs(merged: DataFrame, seq: tuple[str, ...] = ("row_no",)) -> Ca
     order = ["source_rank", *seq, "map_seq"]
     clean = keep_first(merged, ["sku"], order, where=~F.col("_missing")).select(*CATALOG_COLUMNS)
     missing = merged.filter("_missing").select("source", *seq, *CATALOG_COLUMNS)
-    return CatalogTables(clean=clean, missing=missing, kpi=catalog_kpi(merged))
+    return CatalogTables(clean=clean, missing=missing, kpi=catalog_kpi(merged), rows=merged)
 
 
 def run_catalog_job(catalogs: DataFrame, mapping: DataFrame, out_dir: str,
@@ -105,7 +86,7 @@ def run_catalog_job(catalogs: DataFrame, mapping: DataFrame, out_dir: str,
         df = getattr(t, attr)
         write_table(df, f"{out_dir}/{name}", fmt)
         out[attr] = read_output(spark, f"{out_dir}/{name}", df.schema, fmt)
-    return CatalogTables(**out)
+    return CatalogTables(**out, rows=merged)
 
 
 def cross_source_conflicts(merged: DataFrame) -> DataFrame:
@@ -147,12 +128,24 @@ def price_by_category(clean: DataFrame) -> DataFrame:
 
 def unmapped(catalogs: DataFrame, mapping: DataFrame) -> DataFrame:
     """Raw categories (per source) that equal no mapping key, with their row counts."""
-    keys = broadcast_if_small(mapping.select("source_category").distinct())
+    keys = mapping.select("source_category").distinct()
     missing = catalogs.join(keys, catalogs["category"].eqNullSafe(keys["source_category"]), "left_anti")
     return missing.groupBy("source", F.col("category").alias("raw_category")) \
         .agg(F.count(F.lit(1)).alias("rows"))
 
 
+def weight_unit_conflicts(catalogs: DataFrame) -> DataFrame:
+    """Rows whose weight text names another unit than ``weight_unit``, with both readings in kg.
+    A reading that fails is null."""
+    text = F.regexp_replace(F.lower("weight"), WHITESPACE_CLASS, "")
+    part = lambda group: F.regexp_extract(text, r"^(.*[\p{Nd}.])(\p{L}+)\z", group)
+    own, other = part(2), F.lower(strip("weight_unit"))
+    pound = lambda unit: F.when(unit == "lbs", "lb").otherwise(unit)
+    return catalogs.filter((own != "") & (other != "") & (pound(own) != pound(other))).select(
+        "source", "row_no", "weight", "weight_unit", weight_from_text_expr("weight").alias("text_kg"),
+        weight_from_unit_expr(part(1), "weight_unit").alias("unit_kg"))
+
+
 # --- queries over a folder of raw tables --------------------------------------------
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -165,8 +158,10 @@ def catalog_cleaning_job(spark: SparkSession, source_dir: str, out_dir: str | No
     return run_catalog_job(*_inputs(spark, source_dir), out_dir).clean
 
 
-def catalog_cleaning_strict(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_catalog(*_inputs(spark, source_dir), strict=True).clean
+def catalog_weight_unit_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conflicting weight units in both catalogs and in the listings of partner shops."""
+    partner = read_table(spark, source_dir, "partner_catalog").withColumn("source", F.lit("partner"))
+    return weight_unit_conflicts(read_catalogs(spark, source_dir).unionByName(partner, allowMissingColumns=True))
 
 
 def catalog_missing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.operators.classify import predict, train, words
-from tidyspark.operators.combine import broadcast_if_small
 from tidyspark.sources.tables import read_catalogs, read_category_map
 
 ROW_ID = ["source", "row_no"]
@@ -24,7 +23,7 @@ def labelled_rows(catalogs: DataFrame, mapping: DataFrame) -> DataFrame:
     first_target = (mapping.filter(F.col("source_category").isNotNull())
                     .groupBy("source_category")
                     .agg(F.min_by("target_category", "map_seq").alias("label")))
-    joined = catalogs.join(broadcast_if_small(first_target),
+    joined = catalogs.join(first_target,
                            catalogs["category"] == first_target["source_category"], "left")
     return joined.select(*ROW_ID, words(F.coalesce(F.col("name"), F.lit(""))).alias("words"),
                          "label",

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidyspark.functions.text import strip
 from tidyspark.operators.quality import any_null, keep_first
 from tidyspark.operators.standardize import (
+    COUNTRY_ALIASES,
     birth_date_expr,
     country_expr,
     email_expr,
@@ -29,6 +31,7 @@ class ClientTables:
     clean: DataFrame
     missing: DataFrame
     kpi: DataFrame
+    rows: DataFrame  # all records, standardised
 
 
 def standardize_clients(clients: DataFrame) -> DataFrame:
@@ -42,6 +45,19 @@ def standardize_clients(clients: DataFrame) -> DataFrame:
     }).withColumn("_missing", any_null(CLIENT_COLUMNS))
 
 
+def standardize_clients_strict(clients: DataFrame) -> DataFrame:
+    """As ``standardize_clients``, with phone numbers in one international form, countries
+    without outer white space, and the given e-mail as ``_raw_email``."""
+    country = strip("pays")
+    return clients.withColumns({
+        "_raw_email": F.col("email"),
+        "email": email_expr("email"),
+        "pays": country_expr(F.when(country != "", country), COUNTRY_ALIASES | {"ch": "Suisse"}),
+        "telephone": phone_international_expr("telephone"),
+        "naissance": birth_date_expr("naissance"),
+    }).withColumn("_missing", any_null(CLIENT_COLUMNS))
+
+
 def clients_kpi(std: DataFrame) -> DataFrame:
     """One row of client figures from the standardised records.
 
@@ -63,10 +79,9 @@ def clients_kpi(std: DataFrame) -> DataFrame:
     )
 
 
-def clients_kpi_strict(raw: DataFrame, std: DataFrame | None = None) -> DataFrame:
-    """Client figures with real duplicates only and invalid e-mails counted among all
-    input records (raw e-mail present but not shaped like an address)."""
-    std = standardize_clients(raw.withColumn("_raw_email", F.col("email"))) if std is None else std
+def clients_kpi_strict(std: DataFrame) -> DataFrame:
+    """Client figures with real duplicates only and invalid e-mails counted among all input
+    records: ``_raw_email`` is present but isn't shaped like an address."""
     agg = std.agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.count_distinct(F.when(~F.col("_missing"), F.col(CLIENT_KEY))).alias("rows_after"),
@@ -92,7 +107,7 @@ def client_outputs(std: DataFrame, seq: tuple[str, ...] = ("rec_id",)) -> Client
     """The client job's outputs from standardised records (with ``_missing``)."""
     clean = keep_first(std, [CLIENT_KEY], list(seq), where=~F.col("_missing")).select(*CLIENT_COLUMNS)
     missing = std.filter("_missing").select(*seq, *CLIENT_COLUMNS)
-    return ClientTables(clean=clean, missing=missing, kpi=clients_kpi(std))
+    return ClientTables(clean=clean, missing=missing, kpi=clients_kpi(std), rows=std)
 
 
 def run_clients_job(clients: DataFrame, out_dir: str, fmt: str = "parquet",
@@ -110,7 +125,7 @@ def run_clients_job(clients: DataFrame, out_dir: str, fmt: str = "parquet",
         df = getattr(t, attr)
         write_table(df, f"{out_dir}/{name}", fmt)
         out[attr] = read_output(spark, f"{out_dir}/{name}", df.schema, fmt)
-    return ClientTables(**out)
+    return ClientTables(**out, rows=std)
 
 
 def quarantine_reasons(clients: DataFrame) -> DataFrame:
@@ -173,7 +188,8 @@ def kpi_clients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_clients_strict(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clients_kpi_strict(read_clients(spark, source_dir))
+    clients = read_clients(spark, source_dir)
+    return clients_kpi_strict(standardize_clients(clients.withColumn("_raw_email", F.col("email"))))
 
 
 def clients_quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ class SalesTables:
     refunds: DataFrame
     revenue: DataFrame
     kpi: DataFrame
+    lines: DataFrame  # all lines, as tagged by tag_sales
 
 
 def tag_sales(sales: DataFrame) -> DataFrame:
@@ -195,6 +196,7 @@ def clean_sales(sales: DataFrame, seq: tuple[str, ...] = ("line_id",)) -> SalesT
         refunds=refunds,
         revenue=revenue_by_timestamp(clean),
         kpi=sales_kpi_from_lines(tagged, seq),
+        lines=tagged,
     )
 
 
@@ -232,6 +234,7 @@ def run_sales_job(sales: DataFrame, out_dir: str, fmt: str = "parquet",
         refunds=read_output(spark, paths["sales_refunds"], refunds.schema, fmt),
         revenue=read_output(spark, paths["daily_revenue"], revenue.schema, fmt),
         kpi=read_output(spark, paths["kpi_sales"], kpi.schema, fmt),
+        lines=tagged,
     )
 
 
@@ -270,9 +273,9 @@ def sales_row_status(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_quarantine_strict(sales: DataFrame) -> DataFrame:
-    """Lines failing a check, with the first failing reason: missing, invalid_amount,
-    invalid_date, unknown_currency (neither euro nor dollar)."""
+def with_fault(sales: DataFrame) -> DataFrame:
+    """Tagged lines with ``reason``, the first check that a line fails: missing, invalid_amount,
+    invalid_date, unknown_currency (neither euro nor dollar). Null for sound lines."""
     tagged = tag_sales(sales)
     cur = F.upper(strip(F.col("currency")))
     reason = (
@@ -281,7 +284,12 @@ def sales_quarantine_strict(sales: DataFrame) -> DataFrame:
         .when(F.col("order_ts").isNull(), "invalid_date")
         .when(~cur.isin("EUR", EURO, *DOLLAR_LABELS), "unknown_currency")
     )
-    return tagged.select("line_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return tagged.withColumn("reason", reason)
+
+
+def sales_quarantine_strict(sales: DataFrame) -> DataFrame:
+    """Lines failing a check, with the first failing reason."""
+    return with_fault(sales).select("line_id", "reason").filter(F.col("reason").isNotNull())
 
 
 def refunds_deduplicated(sales: DataFrame) -> DataFrame:
@@ -290,6 +298,23 @@ def refunds_deduplicated(sales: DataFrame) -> DataFrame:
     return keep_first(refunds, SALE_KEYS, ["line_id"]).select(*OUTPUT_COLUMNS)
 
 
+def refund_reconciliation(sales: DataFrame) -> DataFrame:
+    """Every refund beside the sale it reverses: ``order_id``, ``customer_email``, ``refunded``,
+    ``sold`` and ``outcome`` (unmatched, full, partial or excess).
+
+    Both are the first line of their key, so one grouped aggregate finds them and no join is
+    needed.
+    """
+    lines = normalize_sales_keys(converted_lines(tag_sales(sales)))
+    first = lambda part: F.min_by("amount", F.when(part, F.col("line_id")))
+    pairs = lines.groupBy(*SALE_KEYS).agg((-first(F.col("amount") < 0)).alias("refunded"),
+                                          first(F.col("amount") >= 0).alias("sold"))
+    refunded, sold = F.col("refunded"), F.col("sold")
+    outcome = (F.when(sold.isNull(), "unmatched").when(refunded == sold, "full")
+               .when(refunded < sold, "partial").otherwise("excess"))
+    return pairs.filter(refunded.isNotNull()).withColumn("outcome", outcome)
+
+
 def sales_duplicate_groups(sales: DataFrame) -> DataFrame:
     """Sale keys held by two or more sale lines: line count, kept line and whether the
     converted amounts disagree. A plain grouped aggregate: partial aggregation keeps a hot
@@ -408,6 +433,10 @@ def deduplicated_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     return refunds_deduplicated(read_sales(spark, source_dir))
 
 
+def reconciled_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refund_reconciliation(read_sales(spark, source_dir))
+
+
 def duplicate_sale_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_duplicate_groups(read_sales(spark, source_dir))
 

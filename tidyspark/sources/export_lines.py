@@ -12,16 +12,19 @@ header reaches its data lines through a join on ``file_name`` (one header row pe
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import null_if_token, strip
-from tidyspark.operators.combine import broadcast_if_small
 from tidyspark.sources.tables import CATALOG_COLUMNS, CLIENT_COLUMNS, SALES_COLUMNS, read_table
 
 # One field after its comma: either a quoted field (followed by a comma or the end of the
 # line) or any run of non-comma characters. Possessive, so that long fields need no stack.
 FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
+FILES_AT_ONCE = 1_000_000  # headers in one broadcast, about 100 bytes each
 KIND = r"([^/]+)_[0-9]+\.csv$"
 
 EXPECTED_COLUMNS = {
@@ -66,8 +69,8 @@ def records(lines: DataFrame, kind: str | list[str]) -> DataFrame:
 
     Each line's fields are unquoted once (one array expression); the position of every
     expected column is computed once per file on the header row, so each column is a
-    single array lookup. The header table has one row per file; after a row-count check
-    it is broadcast, so data lines are never shuffled and a large file is no hot key.
+    single array lookup. Headers are broadcast, at most about ``FILES_AT_ONCE`` at a time, so
+    data lines are never shuffled and a large file is no hot key.
     """
     kinds = [kind] if isinstance(kind, str) else kind
     expected = EXPECTED_COLUMNS[kinds[0]]
@@ -80,7 +83,11 @@ def records(lines: DataFrame, kind: str | list[str]) -> DataFrame:
     data = (parsed.filter(F.col("line_no") > 0)
             .select("file_name", "line_no", "kind",
                     F.transform("fields", lambda f: null_if_token(unquote(f))).alias("values")))
-    joined = data.join(broadcast_if_small(heads), "file_name")
+    files = lines.filter((F.col("line_no") == 0) & kind_of(F.col("file_name")).isin(kinds)).count()
+    parts = max(1, math.ceil(files / FILES_AT_ONCE))
+    part = F.pmod(F.xxhash64("file_name"), F.lit(parts))
+    joined = reduce(DataFrame.unionByName, [
+        data.filter(part == i).join(F.broadcast(heads.filter(part == i)), "file_name") for i in range(parts)])
     return joined.select("file_name", "line_no", "kind",
                          *[F.try_element_at("values", F.col(f"_pos_{c}")).alias(c) for c in expected])
 
