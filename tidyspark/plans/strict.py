@@ -15,7 +15,6 @@ from tidyspark.functions.numbers import (
     NUMBER_WITH_MARK,
     UNROUNDED,
     USD_TO_EUR,
-    parse_plain_number,
     round_money,
 )
 from tidyspark.functions.text import WHITESPACE_CLASS, strip
