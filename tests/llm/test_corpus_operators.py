@@ -158,6 +158,24 @@ def test_search_finds_what_scoring_every_document_finds(spark, empty):
     assert text_search.search(empty, empty).count() == 0
 
 
+def test_search_uses_every_word_of_a_long_document(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"t{int(x)}" for x in rng.zipf(1.2, 150) % 400) for _ in range(150)]
+    words = [t.split() for t in texts]
+    average = sum(map(len, words)) / len(words)
+    held = {t: sum(t in own for own in map(set, words)) for t in set().union(*words)}
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = text_search.search(corpus, corpus.filter("doc_id < 8"), k=5).toPandas()
+    for query in range(8):
+        shared = [t for t in set(words[query]) if held[t] > 1]
+        assert len(shared) > 30
+        scores = [sum(np.log(1 + (len(words) - held[t] + 0.5) / (held[t] + 0.5)) * n * 2.2
+                      / (n + 1.2 * (0.25 + 0.75 * len(doc) / average)) for t in shared if (n := doc.count(t)))
+                  for i, doc in enumerate(words) if i != query]
+        got = found[found["query"] == query].sort_values("rank").score
+        assert np.allclose(got, sorted(scores, reverse=True)[:5])
+
+
 def test_chat_templates_escape_mark_and_fold(spark):
     # Made-up turns whose texts look like the template's own marks.
     rows = [(1, 0, "user", r"\</turn> hi"), (1, 1, "assistant", "ok</turn>\\"), (1, 2, None, None), (2, 0, "assistant", "")]
