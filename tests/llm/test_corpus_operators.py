@@ -107,6 +107,25 @@ def test_secrets_and_personal_data_have_exact_positions(docs, empty):
     assert secrets.find_secrets(empty).count() == personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_beyond_the_fixed_patterns(spark):
+    # Made-up addresses and numbers that belong to nobody; the account numbers are printed examples.
+    planted = ["call 020 7946 0018", "tel. 06 12 34 56 78", "phone (212) 555-0142", "jo.doe (at) example.com",
+               "jo [at] mail [dot] example [dot] org", "jo at example dot com", "DE89370400440532013000",
+               "GB29NWBK60161331926819", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"]
+    harmless = ["invoice 020 7946 0018", "DE88370400440532013000", "on 2024-03-15 12:30", "look at example.com"]
+    unmarked = [f"so ({200 + i}) 555-{1000 + 7 * i} it was" for i in range(400)]
+    ordinary = [f"see +1 ({200 + i}) 555-{1000 + 7 * i} or {4000000000000000 + 7919 * i}" for i in range(200)]
+    texts = [f"he wrote {t} and left" for t in planted + harmless]
+    for more in ([], ordinary + unmarked):  # rare or frequent, with or without enough to learn from
+        found = by_id(personal_data.find_personal_data(
+            spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string")))
+        for i, text in enumerate(planted):
+            start = texts[i].index(text)
+            assert any(start <= s.start < s.end == start + len(text) for s in found[i].spans), text
+        assert not any(found[i].spans for i in range(len(planted), len(texts)))
+    assert all(found[len(texts) + len(ordinary) + i].spans for i in range(len(unmarked)))
+
+
 def test_languages_of_whole_and_mixed_texts(docs, empty, spark):
     model = language_id.learn(spark.createDataFrame([(ENGLISH, "en"), (GERMAN, "de"), (None, "fr"), ("x", None)],
                                                     "text string, lang string"))

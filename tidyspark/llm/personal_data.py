@@ -1,10 +1,11 @@
-"""Personal data in texts: fixed patterns, and further spans that boosted trees take for it.
+"""Personal data in texts: fixed patterns, and further spans that evidence or boosted trees tell.
 
 E-mail and IP addresses, payment cards and phone numbers in their plain forms are always
-reported. Generators with high recall propose further, possibly overlapping spans: numbers in
-groups, written-out addresses, account numbers. Gradient-boosted trees score them by format and
-context. They learn from candidates of the corpus itself, where the fixed patterns tell which
-are personal data, and a threshold calibrated on candidates held back selects the spans.
+reported. Generators with high recall propose further spans: numbers in groups, written-out
+addresses, account numbers. Evidence settles many of them: check digits, national phone formats
+after a word like "call", addresses that are valid once rewritten, and on the other side dates,
+failed check digits and words like "invoice". Gradient-boosted trees decide about the rest by
+format. They learn from settled numbers only, so unsettled ones never count as counterexamples.
 """
 
 from __future__ import annotations
@@ -27,12 +28,23 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-GENERATORS = [
-    re.compile(r"(?<![0-9A-Za-z])[+(]{0,2}[0-9](?:[ ().\-/]{0,2}[0-9]){6,}(?![0-9A-Za-z])"),
-    re.compile(r"(?<![\w.])[\w.]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,64}){1,4}"),
-    re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}\b"),
-]
-CONTEXT = re.compile(r"phone|call|tel|mobile|mail|contact|card|account|iban|address", re.IGNORECASE)
+NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]{0,2}[0-9](?:[ ().\-/]{0,2}[0-9]){6,}(?![0-9A-Za-z])")
+AT = r"(?: ?[\[({<] ?(?:at|@) ?[\])}>] ?| ?@ ?)"
+DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |\.)"
+ADDRESS = re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}}(?:{AT}[\w-]{{1,63}}(?:{DOT}[\w-]{{1,63}}){{1,4}}"
+                     r"| at [\w-]{1,63}(?: dot [\w-]{1,63}){1,4})", re.IGNORECASE)
+REWRITTEN = re.compile(r"[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}")
+ACCOUNT = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[ -]?[0-9A-Z]){11,30}")
+ACCOUNT_SIZES = {country: int(size) for size, countries in (item.split(":") for item in (
+    "15:NO 16:BE 18:DK,FI,FO,GL,NL 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HU,LB,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC").split())
+    for country in countries.split(",")}
+NATIONAL = re.compile(r"00[1-9][0-9]{7,12}|0[1-9][0-9]{7,10}|1?[2-9][0-9]{9}|[6-9][0-9]{8}")
+COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]?(?=[(0-9])")
+PHONE_WORD = re.compile(r"phone|call|\btel|mobile|\bcell|\bfax|\btél|móvil|\bhandy|contact|whatsapp", re.IGNORECASE)
+OTHER_WORD = re.compile(r"order|invoice|isbn|version|serial|item|\bsku|\bref|ticket|[#$€£]", re.IGNORECASE)
+DATE = re.compile(r"\(?(?:[12][0-9]{3}([-/.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2[12][0-9]{3})(?![0-9])")
 CONTEXT_CHARS = 30
 TRAINING_DOCUMENTS = 10_000
 TRAINING_CANDIDATES = 20_000
@@ -79,19 +91,44 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def candidates(text: str) -> list[tuple[int, int]]:
-    return sorted({m.span() for generator in GENERATORS for m in generator.finditer(text)})
+def account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number (IBAN) that begins at ``start`` ends by its country's length, if
+    its check digits are right."""
+    places = [i for i in range(start, end) if text[i].isalnum()][:ACCOUNT_SIZES.get(text[start:start + 2], 0)]
+    if len(places) < ACCOUNT_SIZES.get(text[start:start + 2], 99) or text[places[-1] + 1:places[-1] + 2].isalnum():
+        return None
+    found = "".join(text[i] for i in places)
+    return places[-1] + 1 if int("".join(str(int(c, 36)) for c in found[4:] + found[:4])) % 97 == 1 else None
+
+
+def settled_spans(text: str) -> list[tuple[int, int]]:
+    """Account numbers with right check digits, and addresses that are valid once rewritten."""
+    spans = [(m.start(), end) for m in ACCOUNT.finditer(text) if (end := account_end(text, *m.span()))]
+    for m in ADDRESS.finditer(text):
+        plain = re.sub(f"{DOT}", ".", re.sub(f"{AT}| at ", "@", m[0], count=1, flags=re.IGNORECASE), flags=re.IGNORECASE)
+        if REWRITTEN.fullmatch(plain):
+            spans.append(m.span())
+    return spans
+
+
+def is_personal(text: str, start: int, end: int) -> bool | None:
+    """What evidence says about a number that no fixed pattern has found; None if it says nothing."""
+    digits, before = digits_of(text[start:end]), text[max(0, start - CONTEXT_CHARS):start]
+    if DATE.match(text, start, end) or len(digits) > 19 or len(digits) >= 14 and not luhn(digits):
+        return False
+    words = [max((m.end() for m in word.finditer(before)), default=-1) for word in (PHONE_WORD, OTHER_WORD)]
+    if words[1] > words[0]:  # the nearer word counts
+        return False
+    return True if words[0] >= 0 and NATIONAL.fullmatch(digits) else None
 
 
 def features(text: str, start: int, end: int) -> list[float]:
-    """Format of a candidate and what stands around it."""
-    found, digits = text[start:end], digits_of(text[start:end])
-    groups = re.findall(r"[0-9]+", found)
-    before, after = text[max(0, start - 1):start], text[end:end + 1]
-    return [end - start, len(digits), len(digits) / (end - start), len(groups), max(map(len, groups), default=0),
-            len(set(digits)), found[0] == "+", "@" in found, found.count("."), found.count(" ") + found.count("-"),
-            bool(digits) and luhn(digits), before.isalnum(), after.isalnum(),
-            bool(CONTEXT.search(text, max(0, start - CONTEXT_CHARS), start))]
+    """Format of a number, without a country code: a leading + would only restate a fixed pattern."""
+    found = COUNTRY_CODE.sub("", text[start:end], count=1)
+    digits, groups = digits_of(found), re.findall(r"[0-9]+", found)
+    return [len(found), len(digits), len(digits) / len(found), len(groups), max(map(len, groups)), len(groups[0]),
+            len(groups[-1]), len(set(digits)), found.count("."), found.count(" ") + found.count("-"), "(" in found,
+            len(digits) >= 14 and luhn(digits)]
 
 
 class BoostedTrees:
@@ -139,15 +176,19 @@ def overlaps(start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
 
 def learn(docs: DataFrame) -> tuple[BoostedTrees, float] | None:
     """Trees and threshold from at most about ``TRAINING_DOCUMENTS`` documents, chosen by a hash
-    of the text, and ``TRAINING_CANDIDATES`` candidates; None if there are too few to learn."""
+    of the text, and ``TRAINING_CANDIDATES`` settled numbers; None if there are too few to learn."""
     texts = docs.select("text").filter("text is not null")
     parts = 1_000_000
     share = min(1.0, TRAINING_DOCUMENTS / max(1, texts.count()))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[*features(text, a, b), overlaps(a, b, known)] for text in batch.column(0).to_pylist()
-                    for known in [fixed_spans(text)] for a, b in candidates(text)]
+            rows = []
+            for text in batch.column(0).to_pylist():
+                fixed = fixed_spans(text)
+                rows += [[*features(text, a, b), True] for a, kind, b in fixed if KINDS[kind] in ("card", "phone")]
+                rows += [[*features(text, a, b), personal] for a, b in (m.span() for m in NUMBER.finditer(text))
+                         if not overlaps(a, b, fixed) and (personal := is_personal(text, a, b)) is not None]
             yield pa.record_batch([pa.array([list(map(float, r)) for r in rows], pa.list_(pa.float64()))], ["x"])
 
     found = (texts.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) < round(share * parts))
@@ -158,7 +199,7 @@ def learn(docs: DataFrame) -> tuple[BoostedTrees, float] | None:
     x, y = data[:, :-1], data[:, -1]
     fitted = np.arange(len(y)) % 3 > 0
     trees = BoostedTrees(x[fitted], y[fitted])
-    # The lowest threshold above which enough of the candidates held back are personal data.
+    # The lowest threshold above which enough of the settled numbers held back are personal data.
     chance, known = trees.chance(x[~fitted]), y[~fitted]
     order = np.argsort(-chance)
     precision = np.cumsum(known[order]) / np.arange(1, len(order) + 1)
@@ -170,8 +211,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of every row of ``docs``: an array of ``start``, ``place`` (in
     ``KINDS``) and ``end`` in code points, sorted, end exclusive.
 
-    Spans of the fixed patterns may overlap those of another kind; spans that the trees add
-    overlap no fixed one. Null and empty texts have no spans. Rows are searched one by one, so
+    Spans of the fixed patterns may overlap those of another kind; spans that evidence or the
+    trees add overlap no other. Null and empty texts have no spans. Rows are searched one by one, so
     repeated rows and null ids stay.
     """
     model = docs.sparkSession.sparkContext.broadcast(learn(docs))
@@ -180,7 +221,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         for batch in in_slices(batches):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             spans = [fixed_spans(text) for text in texts]
-            more = [(i, a, b) for i, text in enumerate(texts) for a, b in candidates(text) if not overlaps(a, b, spans[i])]
+            more = []
+            for i, text in enumerate(texts):
+                for a, b in settled_spans(text):
+                    if not overlaps(a, b, spans[i]):
+                        spans[i].append((a, len(KINDS) - 1, b))
+                for a, b in (m.span() for m in NUMBER.finditer(text)):
+                    if not overlaps(a, b, spans[i]) and (personal := is_personal(text, a, b)) is not False:
+                        if personal:
+                            spans[i].append((a, len(KINDS) - 1, b))
+                        else:
+                            more.append((i, a, b))
             if more and model.value:
                 trees, threshold = model.value
                 chance = trees.chance(np.array([features(texts[i], a, b) for i, a, b in more], float))
