@@ -107,6 +107,23 @@ def test_secrets_and_personal_data_have_exact_positions(docs, empty):
     assert secrets.find_secrets(empty).count() == personal_data.find_personal_data(empty).count() == 0
 
 
+def random_strings(alphabet, size, number, seed=3):
+    """Made-up keys that open nothing."""
+    return ["".join(row) for row in np.random.default_rng(seed).choice(list(alphabet), (number, size))]
+
+
+def found_strings(spark, texts):
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {texts[r.doc_id][s.start:s.end] for r in found.collect() for s in r.spans}
+
+
+def test_copies_of_one_key_do_not_decide_about_other_strings(spark):
+    keys = random_strings(secrets.ENCODINGS["base62"], 40, 600)
+    ordinary = [f"PageNumber{i}OfTheAnnualSummerReportVersion"[:40] for i in range(1000, 1900)]
+    found = found_strings(spark, [*keys, *ordinary, *[" ".join(keys[:1] * 500)] * 40])
+    assert len(found & set(keys)) > 540 and len(found & set(ordinary)) < 90
+
+
 def test_personal_data_beyond_the_fixed_patterns(spark):
     # Made-up addresses and numbers that belong to nobody; the account numbers are printed examples.
     planted = ["call 020 7946 0018", "tel. 06 12 34 56 78", "phone (212) 555-0142", "jo.doe (at) example.com",

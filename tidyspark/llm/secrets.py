@@ -118,7 +118,7 @@ def with_findings(docs: DataFrame, text: str, base: str, candidates: str) -> Dat
         encoding = encoding_of(c["found"])
         return F.struct(c["start"], c["place"], c["end"], F.concat_ws(
             " ", encoding, F.floor(F.log2(c["end"] - c["start"]) * 2).cast("string")).alias("class"),
-            randomness(c["found"], encoding).alias("p"))
+            randomness(c["found"], encoding).alias("p"), F.xxhash64(c["found"]).alias("key"))
 
     return (docs.withColumn(base, fixed).withColumn(candidates, strings)
             .withColumn(candidates, F.transform(F.filter(candidates, lambda c: ~overlaps(c)), tested)))
@@ -127,13 +127,14 @@ def with_findings(docs: DataFrame, text: str, base: str, candidates: str) -> Dat
 def cutoffs(candidates: DataFrame, max_false_share: float = MAX_FALSE_SHARE) -> dict[str, float]:
     """Lowest p-value that counts as random, by encoding and length class.
 
-    ``candidates`` has an array of them in each row. Only counts by class and p-value bin are
+    ``candidates`` has an array of them in each row. Each distinct string counts once, so copies
+    of one don't decide about the others. Only counts by class and p-value bin are
     gathered, a table of bounded size. With r random strings, about r * (1 - c) of them have
     p-values of c or more; what a class has beyond that is taken for false findings.
     """
     bins = (candidates.select(F.explode(candidates.columns[0]).alias("c")).filter("c.p is not null")
             .groupBy("c.class", F.least(F.floor(F.col("c.p") * P_BINS), F.lit(P_BINS - 1)).alias("bin"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(F.count_distinct("c.key").alias("n")))
     above = Window.partitionBy("class").orderBy(F.desc("bin"))
     random = 2 * F.sum(F.when(F.col("bin") >= P_BINS / 2, F.col("n")).otherwise(0)).over(Window.partitionBy("class"))
     share = 1 - F.col("random") * (1 - F.col("bin") / P_BINS) / F.col("kept")
