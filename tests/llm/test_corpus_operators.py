@@ -124,6 +124,14 @@ def test_copies_of_one_key_do_not_decide_about_other_strings(spark):
     assert len(found & set(keys)) > 540 and len(found & set(ordinary)) < 90
 
 
+def test_a_single_key_is_found_alone_and_among_ordinary_strings(spark):
+    ordinary = [f"PageNumber{i}OfTheAnnualSummerReportVersion"[:40] for i in range(1000, 1900)]
+    key = random_strings(secrets.ENCODINGS["base62"], 40, 1)[0]
+    for texts in ([key], [key, *ordinary]):
+        found = found_strings(spark, texts)
+        assert key in found and len(found & set(ordinary)) < 45
+
+
 def test_personal_data_beyond_the_fixed_patterns(spark):
     # Made-up addresses and numbers that belong to nobody; the account numbers are printed examples.
     planted = ["call 020 7946 0018", "tel. 06 12 34 56 78", "phone (212) 555-0142", "jo.doe (at) example.com",

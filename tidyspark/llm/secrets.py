@@ -9,12 +9,13 @@ that alphabet: chi-squared for uniformity, the runs test above and below the mid
 correlation of neighbours. Truly random strings have evenly spread p-values, others small ones.
 So the p-values above 1/2 tell how many random strings there are among candidates of an encoding
 and length, and with it the lowest cutoff that keeps the share of false findings under
-``max_false_share``. Short strings, for which the tests tell little, get a strict cutoff or none.
+``max_false_share``. Where there are too few strings to tell, a fixed cutoff for their length
+decides, so a single key is found in a corpus of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.llm.corpus import named_spans, read_documents, settled, unused_name
@@ -35,6 +36,11 @@ ENCODINGS = {
     "base64url": "-0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz",
 }
 P_BINS = 20
+# Cutoffs for classes with fewer distinct strings than FEWEST_STRINGS. From 32 characters on (class
+# LONG_CLASS) about 6% of random strings have p-values below 0.05, and few ordinary ones are above.
+# Shorter ordinary strings often pass at 0.05, so those need 0.2.
+FEWEST_STRINGS = 200
+LONG_CLASS, LEVEL, SHORT_LEVEL = 10, 0.05, 0.2
 MAX_FALSE_SHARE = 0.05
 REPLACEMENT = "[SECRET]"
 
@@ -124,28 +130,44 @@ def with_findings(docs: DataFrame, text: str, base: str, candidates: str) -> Dat
             .withColumn(candidates, F.transform(F.filter(candidates, lambda c: ~overlaps(c)), tested)))
 
 
+def cutoff(counts: list[int], length_class: int, max_false_share: float) -> float:
+    """Lowest p-value that counts as random in a class with ``counts`` strings in each p-value bin.
+
+    With r random strings, about r * (1 - c) of them have p-values of c or more; what a class has
+    beyond that is taken for false findings. Few strings tell nothing about their class: then the
+    tests' own level decides, and it also finds single keys among many ordinary strings, unless
+    there are clearly more findings than chance explains.
+    """
+    level = SHORT_LEVEL if length_class < LONG_CLASS else LEVEL
+    if sum(counts) < FEWEST_STRINGS:
+        return level
+    random = 2 * sum(counts[P_BINS // 2:])
+    kept = [sum(counts[b:]) for b in range(P_BINS)]
+    false = [n - random * (1 - b / P_BINS) for b, n in enumerate(kept)]
+    sure = [b / P_BINS for b, n in enumerate(kept) if n and false[b] <= max_false_share * n]
+    possible = [b / P_BINS for b, n in enumerate(kept) if false[b] <= max_false_share * n + 2 * n ** 0.5]
+    return min([*sure[:1], max(level, *possible[:1])]) if possible else min([*sure[:1], 2.0])
+
+
 def cutoffs(candidates: DataFrame, max_false_share: float = MAX_FALSE_SHARE) -> dict[str, float]:
-    """Lowest p-value that counts as random, by encoding and length class.
+    """The ``cutoff`` of each encoding and length class.
 
     ``candidates`` has an array of them in each row. Each distinct string counts once, so copies
-    of one don't decide about the others. Only counts by class and p-value bin are
-    gathered, a table of bounded size. With r random strings, about r * (1 - c) of them have
-    p-values of c or more; what a class has beyond that is taken for false findings.
+    of one don't decide about the others. Only counts by class and p-value bin are gathered, a
+    table of bounded size.
     """
     bins = (candidates.select(F.explode(candidates.columns[0]).alias("c")).filter("c.p is not null")
             .groupBy("c.class", F.least(F.floor(F.col("c.p") * P_BINS), F.lit(P_BINS - 1)).alias("bin"))
             .agg(F.count_distinct("c.key").alias("n")))
-    above = Window.partitionBy("class").orderBy(F.desc("bin"))
-    random = 2 * F.sum(F.when(F.col("bin") >= P_BINS / 2, F.col("n")).otherwise(0)).over(Window.partitionBy("class"))
-    share = 1 - F.col("random") * (1 - F.col("bin") / P_BINS) / F.col("kept")
-    lowest = (bins.withColumn("kept", F.sum("n").over(above)).withColumn("random", random)
-              .filter(share <= max_false_share).groupBy("class").agg(F.min("bin").alias("bin")))
-    return {row["class"]: row["bin"] / P_BINS for row in lowest.collect()}
+    counts: dict[str, list[int]] = {}
+    for row in bins.collect():
+        counts.setdefault(row["class"], [0] * P_BINS)[row["bin"]] = row["n"]
+    return {name: cutoff(own, int(name.split()[-1]), max_false_share) for name, own in counts.items()}
 
 
-def all_spans(base: str, candidates: str, cutoff: dict[str, float]) -> Column:
+def all_spans(base: str, candidates: str, lowest: dict[str, float]) -> Column:
     """The fixed patterns' spans and the candidates that pass, in order."""
-    least = F.create_map(*[F.lit(x) for item in {"": 2.0, **cutoff}.items() for x in item])
+    least = F.create_map(*[F.lit(x) for item in {"": 2.0, **lowest}.items() for x in item])
     spans = F.filter(candidates, lambda c: c["p"] >= F.element_at(least, c["class"]))
     bare = lambda c: F.struct(c["start"], c["place"], c["end"])
     return F.array_sort(F.concat(F.transform(base, bare), F.transform(spans, bare)))
@@ -169,7 +191,7 @@ def redact_secrets(docs: DataFrame, max_false_share: float = MAX_FALSE_SHARE) ->
     become one. All other columns stay, but for ``n_chars``, which follows the new text."""
     base, candidates = unused_name(docs, "base"), unused_name(docs, "candidates")
     found = with_findings(docs, "text", base, candidates)
-    cutoff = cutoffs(found.select(candidates), max_false_share)
+    lowest = cutoffs(found.select(candidates), max_false_share)
     text = F.col("text")
 
     def step(state: Column, s: Column) -> Column:
@@ -178,7 +200,7 @@ def redact_secrets(docs: DataFrame, max_false_share: float = MAX_FALSE_SHARE) ->
                         F.when(s["start"] >= state["at"], piece).otherwise(state["out"]).alias("out"))
 
     first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    spans = all_spans(base, candidates, cutoff)
+    spans = all_spans(base, candidates, lowest)
     redacted = F.aggregate(spans, first, step, lambda s: F.concat(
         s["out"], F.substring(text, s["at"] + 1, F.length(text))))
     clean = found.withColumn("text", F.when(F.size(base) + F.size(candidates) > 0, redacted).otherwise(text))
