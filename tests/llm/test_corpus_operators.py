@@ -132,6 +132,11 @@ def test_a_single_key_is_found_alone_and_among_ordinary_strings(spark):
         assert key in found and len(found & set(ordinary)) < 45
 
 
+def test_upper_case_hexadecimal_keys_are_found(spark):
+    keys = random_strings("0123456789ABCDEF", 40, 50)
+    assert len(found_strings(spark, keys) & set(keys)) > 40
+
+
 def test_personal_data_beyond_the_fixed_patterns(spark):
     # Made-up addresses and numbers that belong to nobody; the account numbers are printed examples.
     planted = ["call 020 7946 0018", "tel. 06 12 34 56 78", "phone (212) 555-0142", "jo.doe (at) example.com",
