@@ -166,6 +166,12 @@ def test_languages_of_whole_and_mixed_texts(docs, empty, spark):
     assert language_id.identify(empty, language_id.learn(empty)).count() == 0
 
 
+def test_texts_stay_when_no_row_names_its_language(spark):
+    rows = [(1, ENGLISH, None), (2, GERMAN, None), (3, "12 34", None), (4, None, None), (5, "漢字", None)]
+    kept = language_id.in_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 5}
+
+
 def test_mix_comes_near_its_targets_and_repeats_nothing_too_often(docs, empty, spark):
     rows = [(i, "w " * (1 + i % 90), "abc"[i % 3] if i % 10 else None) for i in range(600)]
     corpus = spark.createDataFrame(rows, "doc_id long, text string, source string")

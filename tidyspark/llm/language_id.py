@@ -153,13 +153,15 @@ def best_paths(scores: np.ndarray, sizes: np.ndarray, switch_cost: float) -> np.
 
 def label(model: Model, texts: list[str]) -> list[tuple[str, float, list[dict]]]:
     """Language, score and spans of each text."""
+    if not model.langs:
+        return [(UNDETERMINED, 0.0, [])] * len(texts)
     words = [text.lower().split() for text in texts]
     model.remember(set().union(*words))
     rows = [np.fromiter(map(model.rows.__getitem__, w), np.int64, len(w)) for w in words]
     with_letters = [np.flatnonzero(r) for r in rows]
     order = sorted((i for i, at in enumerate(with_letters) if len(at)), key=lambda i: -len(with_letters[i]))
     labels: list[tuple[str, float, list[dict]]] = [(UNDETERMINED, 0.0, [])] * len(texts)
-    if not order or not model.langs:
+    if not order:
         return labels
     sizes = np.array([len(with_letters[i]) for i in order])
     scores = model.scores[np.concatenate([rows[i][with_letters[i]] for i in order])]
@@ -250,8 +252,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts that have no language (null, or no letter in them), by a model
-    learned from their own ``lang``."""
+    learned from their own ``lang``. If no row has one, all texts with a letter stay."""
+    model = learn(docs)
+    if not model.langs:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     key = unused_name(docs, "rejected_id")
-    rejected = (identify(docs, learn(docs)).filter(F.col("lang_pred") == UNDETERMINED)
+    rejected = (identify(docs, model).filter(F.col("lang_pred") == UNDETERMINED)
                 .select(F.col("doc_id").alias(key)).distinct())
     return docs.join(rejected, docs["doc_id"] == F.col(key), "left_anti")
