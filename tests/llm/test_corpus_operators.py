@@ -183,6 +183,15 @@ def test_mix_comes_near_its_targets_and_repeats_nothing_too_often(docs, empty, s
     assert mixing.mix(docs).count() == docs.count() and mixing.mix(empty).count() == 0
 
 
+def test_mixed_documents_share_by_row_and_not_by_id(spark):
+    rows = [(None if i % 2 else 7, f"{i} " + "w " * 20, "ab"[i % 3 // 2]) for i in range(400)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.mix(corpus).toPandas()
+    mixed = mixing.mixed_documents(corpus).toPandas()
+    copies = (taken.taken / taken["size"]).round()
+    assert len(mixed) == copies.sum() and mixed.doc_id.isna().sum() == copies[taken.doc_id.isna()].sum() > 0
+
+
 def test_quality_statistics_and_outliers(docs, empty, spark):
     ordinary = [(i, " ".join(f"w{(i * 7 + k * k) % 997}" for k in range(60)), "en", "s") for i in range(300)]
     junk = [(999, " ".join(f"w{k}$$$###" for k in range(60)), "en", "s")]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyspark.llm.corpus import WORD, read_documents, settled, unused_name
+from tidyspark.session import scratch_folder
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -71,18 +72,19 @@ def shard_quotas(parts: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
-        block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+        block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, keys: tuple[str, ...] = ()) -> DataFrame:
     """How much the mix takes of every row of ``docs``: ``doc_id``, ``source``, ``size``,
     ``source_size``, ``target`` and ``taken``, in words and with repeats counted.
 
     A null text has no words, and a document without words is never taken. Null is a source of
     its own. Rows with the same or no ``doc_id`` count one by one. The document at the end of a
-    quota may be taken in part. Equal input and seed give an equal mix.
+    quota may be taken in part. Equal input and seed give an equal mix. The columns ``keys`` of
+    ``docs``, which tell its rows apart, come along.
     """
     sizes = settled(docs.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("place")))
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"), *keys))
     targets = source_targets(sizes, weights, max_repeats)
     # A source is dealt over one shard for each ``shard_words`` of its size, from a shard of
     # its own choice on, so shards are of similar size whatever the number of sources.
@@ -98,7 +100,7 @@ def mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, max_
         F.col("shard").alias("in_shard"), F.col("source").alias("of"), "quota")
 
     own = Window.partitionBy("shard", "source")
-    before = own.orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = own.orderBy("place", "doc_id", "size", *keys).rowsBetween(Window.unboundedPreceding, -1)
     part_size = F.sum("size").over(own)
     budget = F.least(F.col("quota") * block_words, max_repeats * F.col("part_size"))
     rest = F.col("budget") % F.col("part_size") - F.col("start")
@@ -109,7 +111,7 @@ def mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, max_
             .withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
             .withColumn("part_size", part_size).withColumn("budget", budget)
             .select("doc_id", "source", "size", "source_size", "target",
-                    F.when(F.col("size") > 0, F.coalesce(taken, F.lit(0))).otherwise(0).cast("long").alias("taken")))
+                    F.when(F.col("size") > 0, F.coalesce(taken, F.lit(0))).otherwise(0).cast("long").alias("taken"), *keys))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,11 +122,14 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` as the mix takes them: each row as many times as the words taken make up its
-    text, rounded to whole documents. The columns of ``docs`` stay as they are."""
-    copies, key = unused_name(docs, "copies"), unused_name(docs, "mixed_id")
-    times = mix(docs, **settings).filter("taken > 0").select(
-        F.col("doc_id").alias(key), F.round(F.col("taken") / F.col("size")).cast("int").alias(copies))
-    times = times.groupBy(key).agg(F.max(copies).alias(copies)).filter(F.col(copies) > 0)
-    return (docs.join(times, docs["doc_id"] == F.col(key))
-            .withColumn(copies, F.explode(F.array_repeat(F.lit(1), F.col(copies))))
-            .select(*[docs[c] for c in docs.columns]))
+    text, rounded to whole documents. The columns of ``docs`` stay as they are. Rows are told
+    apart by a number that is written with them, so rows with the same or no ``doc_id`` each get
+    their own share."""
+    spark, copies, key = docs.sparkSession, unused_name(docs, "copies"), unused_name(docs, "row_number")
+    path = scratch_folder(spark, "mixed-rows")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    times = (mix(rows, keys=(key,), **settings).filter("taken > 0")
+             .select(key, F.round(F.col("taken") / F.col("size")).cast("int").alias(copies)).filter(F.col(copies) > 0))
+    return (rows.join(times, key).withColumn(copies, F.explode(F.array_repeat(F.lit(1), F.col(copies))))
+            .select(*docs.columns))
