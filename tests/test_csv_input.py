@@ -1,13 +1,16 @@
 """Headed CSV files as input: header clean-up, null tokens, quoting and file order."""
 
+import csv
 import os
+import random
 import tempfile
 
 import pytest
 
 from tidyspark.__main__ import main
 from tidyspark.plans.sales import clean_sales
-from tidyspark.sources.csv_files import normalize_headers, read_csv_table
+from tidyspark.sources.sink import CSV_READ_OPTIONS
+from tidyspark.sources.csv_files import files_with_broken_lines, normalize_headers, read_csv_table
 
 
 def _write(folder, name, text):
@@ -36,6 +39,38 @@ def test_read_csv_table(spark):
     assert sorted(r.order_id for r in kept) == ["O1"]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_read_as_the_csv_module_reads_them(spark, line_end):
+    """Made-up files, some with line breaks inside quotes and some without, in a folder whose name
+    holds a space."""
+    folder = tempfile.mkdtemp(prefix="tidyspark csvin-")
+    draw = random.Random(5)
+    pieces = ["a", "é", '"', ",", "\n", "\n\n", " ", "x y", "'", ";"]
+    for number in range(6):
+        with open(os.path.join(folder, f"part {number}.csv"), "w", newline="", encoding="utf-8") as fh:
+            out = csv.writer(fh, lineterminator=line_end)
+            out.writerow(["id", " Name ", "note"])
+            for i in range(40):
+                text = lambda: "".join(p for p in draw.choices(pieces, k=4) if number % 2 or "\n" not in p)
+                out.writerow([f"{number}-{i}", text(), text()])
+    expected = []
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), newline="", encoding="utf-8") as fh:
+            expected += [tuple(v or None for v in row) for row in list(csv.reader(fh))[1:]]
+    table = read_csv_table(spark, folder)
+    assert table.columns == ["id", "name", "note", "_seq"]
+    assert [tuple(row)[:3] for row in table.orderBy("_seq").collect()] == expected
+
+
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark):
+    folder = tempfile.mkdtemp(prefix="tidyspark-csvin-")
+    _write(folder, "plain.csv", 'id,note\n1,"a, ""b"""\n2,c"d\n')
+    assert files_with_broken_lines(spark.read.text(folder)) == []
+    _write(folder, "broken.csv", 'id,note\n3,"a\nb"\n')
+    assert [f.rpartition("/")[2] for f in files_with_broken_lines(spark.read.text(folder))] == ["broken.csv"]
+    assert {r.note for r in read_csv_table(spark, folder).collect()} == {'a, "b"', 'c"d', "a\nb"}
+
+
 def test_header_collision_is_rejected(spark):
     df = spark.createDataFrame([("a", "b")], "Email string, ` email ` string")
     with pytest.raises(ValueError):
@@ -46,7 +81,7 @@ def test_command_line_on_csv_files(spark, capsys):
     folder = tempfile.mkdtemp(prefix="tidyspark-cli-")
     # Made-up input files for the test.
     clients = _write(folder, "clients.csv", "id,nom,prenom,email,telephone,pays,naissance\n"
-                     "1,Roy,Ana,a@example.com,612345678,fr,03/04/1990\n"
+                     "1,\"Roy\nRoi\",Ana,a@example.com,612345678,fr,03/04/1990\n"
                      "2,Roy,Ana,A@example.com,612345678,fr,03/04/1990\n")
     fr = _write(folder, "fr.csv", "sku,name,category,weight,weight_unit,price,currency\n"
                 "a1,Casque,audio,500g,g,\"12,50 €\",EUR\n")
@@ -62,3 +97,5 @@ def test_command_line_on_csv_files(spark, capsys):
     assert "clients  rows_after           1" in printed
     assert "catalog  duplicates_removed   1" in printed
     assert os.path.isdir(os.path.join(out, "sales", "daily_revenue"))
+    clean = spark.read.options(**CSV_READ_OPTIONS).csv(os.path.join(out, "clients", "clients_clean")).collect()
+    assert [r.nom for r in clean] == ["Roy\nRoi"]

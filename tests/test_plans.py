@@ -1,9 +1,12 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
 from tidyspark.plans.analytics import sales_without_client
+from tidyspark.plans.catalog import catalog_outputs, merge_catalogs
+from tidyspark.plans.clients import client_outputs, standardize_clients
 from tidyspark.plans.sales import converted_lines, kept_sales, tag_sales
 from tidyspark.sources.export_lines import read_export_lines, records
-from tidyspark.sources.tables import read_sales
+from tidyspark.sources.sink import write_split
+from tidyspark.sources.tables import read_catalogs, read_category_map, read_clients, read_sales
 
 
 def plan_of(df) -> str:
@@ -27,3 +30,13 @@ def test_export_lines_join_their_headers_by_broadcast(spark, data_root):
 def test_orphan_sales_scan_the_feed_once(spark, data_root):
     plan = plan_of(sales_without_client(spark, f"{data_root}/sf0.001"))
     assert plan.count("sales_feed.parquet") == 1
+
+
+def test_clean_tables_leave_out_the_quarantined_partition(spark, data_root, tmp_path):
+    small = f"{data_root}/sf0.001"
+    clients = write_split(standardize_clients(read_clients(spark, small)), f"{tmp_path}/clients")
+    catalog = write_split(merge_catalogs(read_catalogs(spark, small), read_category_map(spark, small)), f"{tmp_path}/catalog")
+    for clean in (client_outputs(clients, split=True).clean, catalog_outputs(catalog, split=True).clean):
+        plan = plan_of(clean)
+        filters = next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
+        assert "NOT incomplete" in filters and "WindowGroupLimit" in plan

@@ -63,10 +63,13 @@ def clean_catalog(catalogs: DataFrame, mapping: DataFrame,
     return catalog_outputs(merge_catalogs(catalogs, mapping), seq)
 
 
-def catalog_outputs(merged: DataFrame, seq: tuple[str, ...] = ("row_no",)) -> CatalogTables:
-    """The catalog job's outputs from merged, standardised rows (with ``_missing``)."""
-    order = ["source_rank", *seq, "map_seq"]
-    clean = keep_first(merged, ["sku"], order, where=~F.col("_missing")).select(*CATALOG_COLUMNS)
+def catalog_outputs(merged: DataFrame, seq: tuple[str, ...] = ("row_no",), split: bool = False) -> CatalogTables:
+    """The catalog job's outputs from merged, standardised rows (with ``_missing``). If these are a
+    table ``split`` by completeness, the clean catalog reads only the complete part of it."""
+    order, complete = ["source_rank", *seq, "map_seq"], ~F.col("_missing")
+    first = (keep_first(merged.filter(complete), ["sku"], order) if split
+             else keep_first(merged, ["sku"], order, where=complete))
+    clean = first.select(*CATALOG_COLUMNS)
     missing = merged.filter("_missing").select("source", *seq, *CATALOG_COLUMNS)
     return CatalogTables(clean=clean, missing=missing, kpi=catalog_kpi(merged), rows=merged)
 
@@ -79,7 +82,7 @@ def run_catalog_job(catalogs: DataFrame, mapping: DataFrame, out_dir: str,
     and the three outputs are derived from it."""
     spark = catalogs.sparkSession
     merged = write_split(merge_catalogs(catalogs, mapping), f"{out_dir}/catalog_standardized")
-    t = catalog_outputs(merged, seq)
+    t = catalog_outputs(merged, seq, split=True)
     names = {"clean": "catalog_canonique", "missing": "catalog_missing", "kpi": "kpi_catalog"}
     out = {}
     for attr, name in names.items():

@@ -103,9 +103,13 @@ def clean_clients(clients: DataFrame, seq: tuple[str, ...] = ("rec_id",)) -> Cli
     return client_outputs(standardize_clients(clients), seq)
 
 
-def client_outputs(std: DataFrame, seq: tuple[str, ...] = ("rec_id",)) -> ClientTables:
-    """The client job's outputs from standardised records (with ``_missing``)."""
-    clean = keep_first(std, [CLIENT_KEY], list(seq), where=~F.col("_missing")).select(*CLIENT_COLUMNS)
+def client_outputs(std: DataFrame, seq: tuple[str, ...] = ("rec_id",), split: bool = False) -> ClientTables:
+    """The client job's outputs from standardised records (with ``_missing``). If these are a table
+    ``split`` by completeness, the clean clients read only the complete part of it."""
+    complete = ~F.col("_missing")
+    first = (keep_first(std.filter(complete), [CLIENT_KEY], list(seq)) if split
+             else keep_first(std, [CLIENT_KEY], list(seq), where=complete))
+    clean = first.select(*CLIENT_COLUMNS)
     missing = std.filter("_missing").select(*seq, *CLIENT_COLUMNS)
     return ClientTables(clean=clean, missing=missing, kpi=clients_kpi(std), rows=std)
 
@@ -118,7 +122,7 @@ def run_clients_job(clients: DataFrame, out_dir: str, fmt: str = "parquet",
     three outputs are derived from it."""
     spark = clients.sparkSession
     std = write_split(standardize_clients(clients), f"{out_dir}/clients_standardized")
-    t = client_outputs(std, seq)
+    t = client_outputs(std, seq, split=True)
     names = {"clean": "clients_clean", "missing": "clients_missing", "kpi": "kpi_clients"}
     out = {}
     for attr, name in names.items():
