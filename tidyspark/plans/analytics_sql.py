@@ -20,3 +20,12 @@ FROM kept s LEFT JOIN client_kept c ON s.customer_email = c.email GROUP BY c.pay
 
 ORPHAN_SALES_SQL = f"""WITH {_STEPS}
 SELECT * FROM kept s WHERE NOT EXISTS (SELECT 1 FROM client_kept c WHERE c.email = s.customer_email)"""
+
+
+# Scores by counting the clients with a smaller value; in five parts of equal size.
+CLIENT_VALUE_SCORES_SQL = f"""WITH revenue AS ({CLIENT_REVENUE_SQL})
+SELECT email, id, last_order, orders, revenue,
+       CAST(1 + (5 * (rank() OVER (ORDER BY last_order) - 1)) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY orders) - 1)) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY revenue) - 1)) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM revenue WHERE last_order IS NOT NULL"""

@@ -142,3 +142,16 @@ SELECT line_id,
             WHEN is_kept AND copy_no = 1 THEN 'clean'
             ELSE 'duplicate' END AS status
 FROM numbered"""
+
+CUSTOMER_ORDER_BURSTS_SQL = f"""WITH {SALES_STEPS},
+marked AS (
+  SELECT *, coalesce(order_date > lag(order_date) OVER w + INTERVAL 10 MINUTE, true) AS begins
+  FROM kept WHERE order_date IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_email ORDER BY order_date)
+),
+numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY customer_email ORDER BY order_date) AS burst FROM marked
+)
+SELECT customer_email, min(order_date) AS first_order, max(order_date) AS last_order,
+       count(*) AS orders, CAST(sum(amount) AS DECIMAL(38,8)) AS amount
+FROM numbered GROUP BY customer_email, burst HAVING count(*) > 1"""

@@ -29,7 +29,7 @@ from tidyspark.operators.standardize import (
 from tidyspark.plans.clients import ClientTables, clients_kpi_strict, standardize_clients_strict
 from tidyspark.plans.sales import OUTPUT_COLUMNS, SALE_KEYS, revenue_by_day, with_fault
 from tidyspark.session import default_output_dir
-from tidyspark.sources.sink import read_output, write_split, write_table
+from tidyspark.sources.sink import write_split, write_table, written
 from tidyspark.sources.tables import (
     CATALOG_COLUMNS,
     CLIENT_COLUMNS,
@@ -49,12 +49,6 @@ CATALOG_FIGURES = ["rows_before", "rows_after", "duplicates_removed", "missing_r
                    "missing_category", "missing_weight", "missing_price"]
 
 
-def written(df: DataFrame, path: str) -> DataFrame:
-    """``df`` as written to ``path``, which it replaces."""
-    write_table(df, path)
-    return read_output(df.sparkSession, path, df.schema)
-
-
 # --- clients ---------------------------------------------------------------------------
 
 def run_clients_strict(clients: DataFrame, out_dir: str) -> ClientTables:

@@ -84,6 +84,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory()
 
 
+def finished_tables(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that hold a completely written table (Spark marks them
+    with an empty file at the end of the write)."""
+    if not is_folder(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in system.listStatus(hadoop_path)]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [name for name in names if system.exists(marker(f"{path}/{name}/_SUCCESS"))]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder of intermediate tables. Only for folders the caller created in the
     same run under ``scratch_folder``."""

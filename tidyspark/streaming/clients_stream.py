@@ -21,12 +21,13 @@ def clients_table(root: str) -> IncrementalTable:
 def handle_clients_batch(table: IncrementalTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = batch.withColumns({c: null_if_token(F.col(c)) for c in CLIENT_COLUMNS})
-        std = standardize_clients(records)
+        std = standardize_clients(records).persist()  # parsed once for both outputs
         table.write_batch(
             kept=std.filter(~F.col("_missing")),
             sides={"clients_missing": std.filter("_missing").select("rec_id", *CLIENT_COLUMNS)},
             batch_id=batch_id,
         )
+        std.unpersist()
     return handle
 
 
@@ -39,6 +40,7 @@ def log_schema(spark: SparkSession):
 def upsert_clients_from(stream: DataFrame, root: str) -> DataFrame:
     table = clients_table(f"{root}/table")
     run_stream(stream, handle_clients_batch(table), f"{root}/checkpoint")
+    table.merge(stream.sparkSession, log_schema(stream.sparkSession))
     return table.current(stream.sparkSession, log_schema(stream.sparkSession))
 
 
