@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyspark.llm.corpus import in_slices, read_documents, unused_name
+from tidyspark.llm.corpus import in_slices, read_documents
 
 UNDETERMINED = "und"
 SWITCH_COST = 12.0
@@ -128,11 +128,11 @@ def best_paths(scores: np.ndarray, sizes: np.ndarray, switch_cost: float) -> np.
     """The best language of each row of ``scores``. The first ``sizes[0]`` rows are the words of
     the first document and so on; documents are at least one word long and the longest first."""
     starts = np.cumsum(sizes) - sizes
-    came_from = np.zeros(scores.shape, np.int8)
+    came_from = np.zeros(scores.shape, np.int16)
     value = scores[starts].copy()
     # Documents that have a word at each step: as they are sorted, the first ones.
     active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(1, sizes[0] + 1))
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for step in range(1, sizes[0]):
         n = active[step]
         now = value[:n]
@@ -141,7 +141,7 @@ def best_paths(scores: np.ndarray, sizes: np.ndarray, switch_cost: float) -> np.
         at = starts[:n] + step
         came_from[at] = np.where(now >= other, own, best[:, None])
         value[:n] = np.maximum(now, other) + scores[at]
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), np.int16)
     state = value.argmax(1)
     for step in range(sizes[0] - 1, -1, -1):
         n = active[step]
@@ -192,8 +192,9 @@ def learn(labelled: DataFrame, most_documents: int = TRAINING_DOCUMENTS) -> Mode
     """A model from the ``text`` and ``lang`` of ``labelled``.
 
     At most about ``most_documents`` of them are used, chosen by a hash of the text; their
-    letter groups are counted on the executors, and the ``GROUP_KINDS`` most frequent ones
-    make the model. Rows without text or language teach nothing.
+    letter groups are counted on the executors. The most frequent ones of each language make the
+    model, ``GROUP_KINDS`` in all, shared equally so that rare languages keep theirs. Rows without
+    text or language teach nothing.
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
     parts = 1_000_000
@@ -214,9 +215,12 @@ def learn(labelled: DataFrame, most_documents: int = TRAINING_DOCUMENTS) -> Mode
         yield pa.record_batch([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
                                pa.array(list(counts.values()), pa.int64())], ["lang", "letters", "n"])
 
+    langs = max(1, sample.select("lang").distinct().count())
     counted = sample.mapInArrow(count_groups, "lang string, letters string, n long").groupBy("lang", "letters").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "letters").limit(GROUP_KINDS)
-    return Model([tuple(row) for row in counted.collect()])
+        F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "letters"))
+    frequent = counted.withColumn("place", place).filter(F.col("place") <= max(1, GROUP_KINDS // langs)).drop("place")
+    return Model([tuple(row) for row in frequent.collect()])
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
@@ -252,11 +256,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts that have no language (null, or no letter in them), by a model
-    learned from their own ``lang``. If no row has one, all texts with a letter stay."""
+    learned from their own ``lang``. If no row has one, all texts with a letter stay. Each row is
+    judged by its own text, so rows with the same or no ``doc_id`` don't take each other along."""
     model = learn(docs)
     if not model.langs:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    key = unused_name(docs, "rejected_id")
-    rejected = (identify(docs, model).filter(F.col("lang_pred") == UNDETERMINED)
-                .select(F.col("doc_id").alias(key)).distinct())
-    return docs.join(rejected, docs["doc_id"] == F.col(key), "left_anti")
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, text):
+            found = label(shared.value, [t or "" for t in batch.column(text).to_pylist()])
+            yield batch.filter(pa.array([lang != UNDETERMINED for lang, _, _ in found]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -95,13 +95,14 @@ def mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, max_
         "shard", F.pmod(F.xxhash64("source") + part, "shards")).drop("of", "shards")
     parts = (dealt.groupBy("shard", "source").agg(
         F.sum("size").alias("part_size"), F.first("source_size").alias("whole"), F.first("target").alias("asked"))
-        .withColumn("votes", F.col("asked") * F.col("part_size") / F.col("whole")))
+        # A source without words has a target of nothing.
+        .withColumn("votes", F.coalesce(F.col("asked") * F.col("part_size") / F.nullif("whole", F.lit(0)), F.lit(0.0))))
     quotas = shard_quotas(parts, block_words).select(
         F.col("shard").alias("in_shard"), F.col("source").alias("of"), "quota")
 
     own = Window.partitionBy("shard", "source")
     before = own.orderBy("place", "doc_id", "size", *keys).rowsBetween(Window.unboundedPreceding, -1)
-    part_size = F.sum("size").over(own)
+    part_size = F.nullif(F.sum("size").over(own), F.lit(0))
     budget = F.least(F.col("quota") * block_words, max_repeats * F.col("part_size"))
     rest = F.col("budget") % F.col("part_size") - F.col("start")
     taken = (F.floor(F.col("budget") / F.col("part_size")) * F.col("size")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tidyspark.llm.corpus import read_documents, settled, unused_name
 from tidyspark.operators.linkage import linked_roots
+from tidyspark.session import scratch_folder
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -228,7 +229,15 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each component."""
-    key = unused_name(docs, "dropped_id")
-    dropped = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col(key), "left_anti")
+    """``docs`` with one row left of each component: the first, in the order in which they are stored.
+
+    Rows are told apart by a number that is written with them, so copies go whether they have the
+    same, another or no ``doc_id``, and other rows with the id of a copy stay. Rows without text
+    or words stay too."""
+    spark, key = docs.sparkSession, unused_name(docs, "row_number")
+    path = scratch_folder(spark, "numbered-rows")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    numbered = rows.select(F.col(key).alias("doc_id"), "text")
+    dropped = near_duplicates(numbered).filter("not kept").select(F.col("doc_id").alias(key))
+    return rows.join(dropped, key, "left_anti").select(*docs.columns)
