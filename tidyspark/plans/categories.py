@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.operators.classify import predict, train, words
+from tidyspark.session import default_output_dir
+from tidyspark.sources.sink import write_table, written
 from tidyspark.sources.tables import read_catalogs, read_category_map
 
 ROW_ID = ["source", "row_no"]
@@ -30,19 +32,18 @@ def labelled_rows(catalogs: DataFrame, mapping: DataFrame) -> DataFrame:
                          (F.pmod(F.xxhash64(*ROW_ID), F.lit(HOLDOUT_BUCKETS)) == 0).alias("held_out"))
 
 
-def suggest(catalogs: DataFrame, mapping: DataFrame) -> DataFrame:
+def suggest(rows: DataFrame) -> DataFrame:
     """source, row_no, suggested_category for rows with a null or unmapped category,
-    from a model trained on every labelled row."""
-    rows = labelled_rows(catalogs, mapping)
+    from a model trained on every labelled row. ``rows`` are written ``labelled_rows``."""
     model, labels = train(rows.filter(F.col("label").isNotNull()), ROW_ID)
     todo = rows.filter(F.col("label").isNull())
     return predict(todo, model, labels, ROW_ID).withColumnRenamed("prediction", "suggested_category")
 
 
-def holdout_accuracy(catalogs: DataFrame, mapping: DataFrame) -> DataFrame:
+def holdout_accuracy(rows: DataFrame) -> DataFrame:
     """Train on four fifths of the labelled rows; one row: held_out_rows, correct,
-    accuracy on the held-out fifth."""
-    rows = labelled_rows(catalogs, mapping).filter(F.col("label").isNotNull())
+    accuracy on the held-out fifth. ``rows`` are written ``labelled_rows``."""
+    rows = rows.filter(F.col("label").isNotNull())
     model, labels = train(rows.filter(~F.col("held_out")), ROW_ID)
     test = rows.filter("held_out")
     predicted = predict(test, model, labels, ROW_ID).join(test.select(*ROW_ID, "label"), ROW_ID)
@@ -52,9 +53,20 @@ def holdout_accuracy(catalogs: DataFrame, mapping: DataFrame) -> DataFrame:
     ).withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("held_out_rows")))
 
 
-def category_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
-    return suggest(read_catalogs(spark, source_dir), read_category_map(spark, source_dir))
+def written_words(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """The labelled rows as written under ``out_dir``: training reads them several times."""
+    return written(labelled_rows(read_catalogs(spark, source_dir), read_category_map(spark, source_dir)),
+                   f"{out_dir}/catalog_words")
 
 
-def category_suggestion_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_accuracy(read_catalogs(spark, source_dir), read_category_map(spark, source_dir))
+def category_suggestion(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Suggest categories, and write their accuracy on held-out rows beside them."""
+    out_dir = out_dir or default_output_dir(spark, "category_suggestion", source_dir)
+    rows = written_words(spark, source_dir, out_dir)
+    write_table(holdout_accuracy(rows), f"{out_dir}/accuracy")
+    return written(suggest(rows), f"{out_dir}/suggestions")
+
+
+def category_suggestion_accuracy(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or default_output_dir(spark, "category_accuracy", source_dir)
+    return holdout_accuracy(written_words(spark, source_dir, out_dir))

@@ -40,14 +40,24 @@ def with_header(files: DataFrame) -> DataFrame:
         fields_of(first), lambda f: F.lower(strip(unquote(f))))}).withColumn("rejected", ~known)
 
 
-def records(files: DataFrame, *kinds: str) -> DataFrame:
-    """``file_id``, ``position``, ``kind`` and the text columns of the records of ``kinds``."""
+def record_values(files: DataFrame) -> DataFrame:
+    """``file_id``, ``position``, ``kind``, ``header`` and the field ``values`` of every record after the
+    header of ``files`` with headers."""
     lines = F.filter(F.regexp_extract_all("content", F.lit(RECORD), F.lit(0)), lambda r: r != "")
-    rows = (with_header(files.filter(kind_of(F.col("file_name")).isin(*kinds))).filter("not rejected")
-            .select("file_id", "kind", "header", F.posexplode(lines).alias("position", "record"))
+    return (files.select("file_id", "kind", "header", F.posexplode(lines).alias("position", "record"))
             .filter("position > 0").withColumn("values", F.transform(fields_of(F.col("record")), unquote)))
+
+
+def named_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``values`` of records as text ``columns``, which the ``header`` names."""
     return rows.select(*ORDER, "kind", *[null_if_token(F.try_element_at(
-        "values", F.array_position("header", F.lit(c)).cast("int"))).alias(c) for c in EXPECTED_COLUMNS[kinds[0]]])
+        "values", F.array_position("header", F.lit(c)).cast("int"))).alias(c) for c in columns])
+
+
+def records(files: DataFrame, *kinds: str) -> DataFrame:
+    """``file_id``, ``position``, ``kind`` and the text columns of the records of ``kinds``."""
+    known = with_header(files.filter(kind_of(F.col("file_name")).isin(*kinds))).filter("not rejected")
+    return named_columns(record_values(known), EXPECTED_COLUMNS[kinds[0]])
 
 
 def file_counts(rows: DataFrame, missing: str, refund: str = "false") -> DataFrame:
