@@ -28,7 +28,7 @@ LONGEST = 5  # words in a phrase
 LEAST_COUNT = 100
 PHRASES = 2000  # reported for each language
 NO_LANGUAGE = "und"
-CHUNK_WORDS = 8  # about every eighth word begins a chunk
+CHUNK_WORDS = 32  # about every 32nd word begins a chunk
 MOST_CHUNK_WORDS = 64
 FIELD_BITS = 1 << 26
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the hash function
