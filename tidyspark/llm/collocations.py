@@ -6,8 +6,8 @@ dictionary, and phrases are counted in it instead of in the texts. A chunk goes
 after the next one begins, so that every phrase lies whole in the chunk in which it starts, and is
 counted only there.
 
-Counting is exact. Before longer phrases are counted, those with a rare part are ruled out by a bit
-field of fixed size; a phrase that it lets through by mistake is counted and found to be rare.
+Counting is exact. Before phrases are counted, those with a rare pair of words are ruled out by a
+bit field of fixed size; a phrase that it lets through by mistake is counted and found to be rare.
 """
 
 from __future__ import annotations
@@ -98,98 +98,116 @@ def hashes(lang: str, words: pa.Array) -> np.ndarray:
     return pd.util.hash_array(words.to_numpy(zero_copy_only=False)) ^ pd.util.hash_array(np.array([lang], object))[0]
 
 
-def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The hash of a phrase of two words."""
-    return (first * MIX) ^ (second + (first >> np.uint64(29)))
+class Chunks(Words):
+    """The words of chunks of one language as numbers (``code``, places in ``kinds``), with the
+    frequency of the chunk of each and whether phrases that start there count (``own``)."""
 
+    def __init__(self, rows: pa.RecordBatch):
+        super().__init__(b"\n".join(rows["chunk"].cast(pa.binary()).to_pylist()))
+        self.every = np.arange(len(self.starts))
+        lengths = np.diff(self.line_starts, append=len(self.starts))
+        place = self.every - np.repeat(self.line_starts, lengths)
+        self.own = place < np.repeat(rows["own"].to_numpy(), lengths)
+        self.times = np.repeat(rows["times"].to_numpy(), lengths)
+        coded = self.texts(self.every, self.every).dictionary_encode()
+        self.code, self.kinds = coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
-def marked(field: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = (keys >> np.uint64(7)) % np.uint64(FIELD_BITS)
+    def pairs(self, lang: str) -> np.ndarray:
+        """Slots of the pairs that start at each word. Those of last words in a chunk mean nothing."""
+        keys = hashes(lang, self.kinds)[self.code]
+        return slots((keys * MIX) ^ (np.roll(keys, -1) + (keys >> np.uint64(29))))
+
+    def counted(self, lang: str, at: np.ndarray, group: np.ndarray, size: int) -> pa.RecordBatch:
+        """Frequency of each group of phrases of ``size`` words, which start at the words ``at``."""
+        at, group = at[self.own[at]], group[self.own[at]]
+        kinds, first, group = np.unique(group, return_index=True, return_inverse=True)
+        total = np.zeros(len(kinds), np.int64)
+        np.add.at(total, group, self.times[at])
+        texts = self.texts(at[first], at[first] + size - 1)
+        return pa.record_batch([pa.array([lang] * len(texts), pa.string()), texts, pa.array(total)], ["lang", "phrase", "a"])
+
+
+def slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(7)) % np.uint64(FIELD_BITS)
+
+
+def marked(field: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (field[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
 
 
-def phrases_in(lang: str, rows: pa.RecordBatch, sizes: tuple[int, ...], field: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Phrases of ``sizes`` words in chunks of one language, with their counts. If there is a
-    ``field``, it marks the words (for pairs) or the pairs (for longer phrases) that are frequent."""
-    words = Words(b"\n".join(rows["chunk"].cast(pa.binary()).to_pylist()))
-    n = len(words.starts)
-    every = np.arange(n)
-    lengths = np.diff(words.line_starts, append=n)
-    own = every - np.repeat(words.line_starts, lengths) < np.repeat(rows["own"].to_numpy(), lengths)
-    times = np.repeat(rows["times"].to_numpy(), lengths)
-    coded = words.texts(every, every).dictionary_encode()
-    code, kinds = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-    frequent = np.ones(n, bool)
-    if field is not None:
-        keys = hashes(lang, coded.dictionary)
-        if sizes[0] == 2:
-            frequent = marked(field, keys)[code]
-        else:
-            pair = keys[code]
-            frequent = np.append(marked(field, joined(pair[:-1], pair[1:])), False)
-    linked = 1 if sizes[0] == 2 else 0  # pairs need both words, longer phrases the pairs inside
-    group, at = code, every
-    for size in range(2, max(sizes) + 1):
-        # The phrases of one word less, as numbers, that go on with a word.
-        further = (at + size - 1 < words.line_end[at]) & frequent[at]
-        step = np.minimum(at + size - 2 + linked, n - 1)
-        further &= frequent[step]
-        at = at[further]
-        group, _ = pd.factorize(group[further] * kinds + code[at + size - 1])
-        if size in sizes:
-            yield counted(lang, words, at, group, size, times, own)
-    if 1 in sizes:
-        yield counted(lang, words, every, code, 1, times, own)
-
-
-def counted(lang: str, words: Words, at: np.ndarray, group: np.ndarray, size: int, times: np.ndarray,
-            own: np.ndarray) -> pa.RecordBatch:
-    """Frequency of each group of phrases of ``size`` words, which start at the words ``at``."""
-    at, group = at[own[at]], group[own[at]]
-    kinds, first, group = np.unique(group, return_index=True, return_inverse=True)
-    total = np.zeros(len(kinds), np.int64)
-    np.add.at(total, group, times[at])
-    texts = words.texts(at[first], at[first] + size - 1)
-    return pa.record_batch([pa.array([lang] * len(texts), pa.string()), texts, pa.array(total)], ["lang", "phrase", "a"])
-
-
-def frequent_phrases(chunks: DataFrame, sizes: tuple[int, ...], least: int, parts: DataFrame | None = None) -> DataFrame:
-    """``lang``, ``phrase`` and ``a``, its frequency, of phrases found at least ``least`` times.
-    ``parts`` are the frequent phrases of one word, or for phrases of three and more those of two."""
-    shared = chunks.sparkSession.sparkContext.broadcast(None if parts is None else frequent_field(parts))
+def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in in_slices(batches):
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            yield lang, batch.filter(pc.equal(batch["lang"], lang))
+
+
+def frequent_words(chunks: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``phrase`` (one word) and ``a``, its frequency, of words found ``least`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            for lang in pc.unique(batch["lang"]).to_pylist():
-                yield from phrases_in(lang, batch.filter(pc.equal(batch["lang"], lang)), sizes, shared.value)
+        for lang, rows in by_language(batches):
+            words = Chunks(rows)
+            yield words.counted(lang, words.every, words.code, 1)
+
+    found = chunks.mapInArrow(count, PHRASE_TYPE).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return settled(found.filter(F.col("a") >= least))
+
+
+def frequent_phrases(chunks: DataFrame, pair_field: np.ndarray, least: int) -> DataFrame:
+    """As ``frequent_words``, for phrases of two words and more. All pairs in them are in the field."""
+    shared = chunks.sparkSession.sparkContext.broadcast(pair_field)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, rows in by_language(batches):
+            words = Chunks(rows)
+            likely = marked(shared.value, words.pairs(lang))
+            group, at = words.code, words.every
+            for size in range(2, LONGEST + 1):
+                # The phrases of one word less, as numbers, that go on with a likely pair.
+                further = at + size - 1 < words.line_end[at]
+                further[further] = likely[at[further] + size - 2]
+                at = at[further]
+                group, _ = pd.factorize(group[further] * len(words.kinds) + words.code[at + size - 1])
+                yield words.counted(lang, at, group, size)
 
     found = chunks.mapInArrow(count, PHRASE_TYPE).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
     return settled(found.filter(F.col("a") >= least))
 
 
-def frequent_field(parts: DataFrame) -> np.ndarray:
-    """A field of bits that has those of all ``parts`` set. Its size doesn't depend on their number."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = np.zeros(FIELD_BITS // 64, np.uint64)
-        for batch in batches:
-            for lang in pc.unique(batch["lang"]).to_pylist():
-                words = pc.split_pattern(batch["phrase"].filter(pc.equal(batch["lang"], lang)), " ")
-                key = hashes(lang, pc.list_element(words, 0))
-                if len(words) and len(words[0]) == 2:
-                    key = joined(key, hashes(lang, pc.list_element(words, 1)))
-                slot = (key >> np.uint64(7)) % np.uint64(FIELD_BITS)
-                np.bitwise_or.at(field, slot >> np.uint64(6), np.uint64(1) << (slot & np.uint64(63)))
-        at = np.flatnonzero(field)
-        yield pa.record_batch([pa.array(at), pa.array(field[at].view(np.int64))], ["place", "bits"])
-
-    rows = (parts.select("lang", "phrase").mapInArrow(mark, "place long, bits long")
-            .groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas())
+def bit_field(found: DataFrame) -> np.ndarray:
+    """A field with the bits of all ``slot`` of ``found`` set. Its size doesn't depend on their number."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63).cast("int"))
+    rows = (found.groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(bit).alias("bits"))).toPandas()
     field = np.zeros(FIELD_BITS // 64, np.uint64)
     field[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
     return field
 
 
+def likely_pairs(chunks: DataFrame, words: DataFrame, least: int) -> np.ndarray:
+    """A field that marks all pairs of ``words`` found ``least`` times or more. Pairs are counted by slot,
+    so their texts don't move; a slot may be marked for several rare pairs together."""
+
+    def word_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, rows in by_language(batches):
+            yield pa.record_batch([pa.array(slots(hashes(lang, rows["chunk"])).astype(np.int64))], ["slot"])
+
+    named = words.select("lang", F.col("phrase").alias("chunk"))
+    shared = chunks.sparkSession.sparkContext.broadcast(bit_field(named.mapInArrow(word_slots, "slot long")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, rows in by_language(batches):
+            words = Chunks(rows)
+            frequent = marked(shared.value, slots(hashes(lang, words.kinds)))[words.code]
+            starts = words.own & frequent & np.roll(frequent, -1) & (words.every + 1 < words.line_end)
+            slot, group = np.unique(words.pairs(lang)[starts], return_inverse=True)
+            total = np.zeros(len(slot), np.int64)
+            np.add.at(total, group, words.times[starts])
+            yield pa.record_batch([pa.array(slot.astype(np.int64)), pa.array(total)], ["slot", "n"])
+
+    found = chunks.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    return bit_field(found.filter(F.col("n") >= least))
+
+
 def part_of(words: Column, start: Column | int, size: Column) -> Column:
     return F.array_join(F.slice(words, start, size), " ")
 
@@ -232,10 +250,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, most: int = PHRASES)
     """
     chunks = settled(dictionary(docs))
     totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
-    words = frequent_phrases(chunks, (1,), least)
-    pairs = frequent_phrases(chunks, (2,), least, words)
-    phrases = words.unionByName(pairs).unionByName(
-        frequent_phrases(chunks, tuple(range(3, LONGEST + 1)), least, pairs))
+    words = frequent_words(chunks, least)
+    phrases = words.unionByName(frequent_phrases(chunks, likely_pairs(chunks, words, least), least))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored(phrases, totals).join(inside_longer(phrases), ["lang", "phrase"], "left")
             .filter("longer is null or longer < a")
