@@ -240,6 +240,33 @@ def test_search_uses_every_word_of_a_long_document(spark):
         assert np.allclose(got, sorted(scores, reverse=True)[:5])
 
 
+def test_search_over_many_shards_skips_no_answer(spark):
+    """Copies, near copies and ties over twelve shards of several blocks each."""
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"t{int(x)}" for x in rng.zipf(1.3, int(rng.integers(5, 60))) % 500) for _ in range(1500)]
+    texts += texts[:30] + [t + " more" for t in texts[:30]] + [texts[0]] * 20
+    words = [t.split() for t in texts]
+    length, average = [len(own) for own in words], sum(map(len, words)) / len(words)
+    held = {}
+    for i, own in enumerate(words):
+        for t in set(own):
+            held.setdefault(t, []).append((i, own.count(t)))
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(12)
+    found = text_search.search(corpus, corpus.filter("doc_id % 50 = 0"), k=10).toPandas()
+    for query in range(0, len(texts), 50):
+        scores = np.zeros(len(texts))
+        for t in set(words[query]):
+            if len(held[t]) > 1:
+                weight = np.log(1 + (len(texts) - len(held[t]) + 0.5) / (len(held[t]) + 0.5))
+                for i, n in held[t]:
+                    scores[i] += weight * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * length[i] / average))
+        scores[query] = 0
+        best = np.lexsort((np.arange(len(texts)), -scores.round(6)))[:10]
+        got = found[found["query"] == query].sort_values("rank")
+        assert got.doc_id.tolist() == best.tolist()
+        assert np.allclose(got.score, scores[best])
+
+
 def test_chat_templates_escape_mark_and_fold(spark):
     # Made-up turns whose texts look like the template's own marks.
     rows = [(1, 0, "user", r"\</turn> hi"), (1, 1, "assistant", "ok</turn>\\"), (1, 2, None, None), (2, 0, "assistant", "")]
