@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, against public libraries and plain Python."""
 
+import re
 
 import numpy as np
 import pytest
@@ -156,6 +157,54 @@ def test_personal_data_beyond_the_fixed_patterns(spark):
     assert all(found[len(texts) + len(ordinary) + i].spans for i in range(len(unmarked)))
 
 
+def test_planted_personal_data_of_each_kind(spark):
+    """Made-up numbers and addresses in sentences of their own, and look-alikes."""
+    rng = np.random.default_rng(8)
+    fill = lambda form: "".join(str(rng.integers(2, 10)) if c == "#" else c for c in form)
+
+    def account(country, size, wrong):
+        number = fill("#" * (size - 4))
+        check = 98 - int(number + "".join(str(int(c, 36)) for c in country) + "00") % 97
+        return f"{country}{(check + wrong) % 100:02}{number}"
+
+    kinds = {
+        "phone": [lambda: "please call me on ", lambda: fill(["0## #### ####", "(###) ###-####"][rng.integers(2)])],
+        "address": [lambda: "write to ", lambda: fill("anna.b## (at) mail-## [dot] net")],
+        "account": [lambda: "pay into ", lambda: account("DE", 22, 0)],
+        "": [lambda: ["paid invoice ", "seen on "][rng.integers(2)], lambda: [
+            fill("0## #### ####") if rng.random() < 0.5 else fill("#############"), account("FR", 27, 1)][rng.integers(2)]],
+    }
+    planted = [(kind, lead(), what()) for kind, (lead, what) in kinds.items() for _ in range(100)]
+    planted = [(kind, lead, "2024-05-17 10" if lead == "seen on " else what) for kind, lead, what in planted]
+    rows = [(i, f"{lead}{what} then") for i, (_, lead, what) in enumerate(planted)]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    right = [[(s.start, s.end) for s in found[i].spans] == [(len(lead), len(lead + what))]
+             for i, (_, lead, what) in enumerate(planted)]
+    for k, kind in enumerate(("phone", "address", "account")):
+        assert sum(right[100 * k:100 * k + 100]) >= 90, kind
+    assert sum(bool(found[i].spans) for i in range(300, 400)) <= 10
+
+
+def test_fixed_personal_data_against_plain_patterns():
+    rng = np.random.default_rng(9)
+    pieces = ["a.b@c.de", "@", "x@y", "10.0.0.1", "999.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112",
+              "+33 (0)6 12 34 56 78", "+1", " ", " ", "7", "é", "\n"]  # made up
+    sized = lambda text, low, high: low <= sum(c in "0123456789" for c in text) <= high
+    passes = [lambda t: True, lambda t: all(int(p) <= 255 for p in t.split(".")),
+              lambda t: sized(t, 14, 19) and personal_data.luhn(personal_data.digits_of(t)), lambda t: sized(t, 10, 15)]
+    patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+    for _ in range(500):
+        text = "".join(rng.choice(pieces, 12))
+        assert personal_data.fixed_spans(text) == sorted(
+            (m.start(), k, m.end()) for k, pattern in enumerate(patterns) for m in re.finditer(pattern, text) if passes[k](m[0]))
+
+
+def test_most_likely_of_overlapping_spans():
+    spans = [(0, 5, 0.6), (3, 9, 0.9), (9, 12, 0.5), (10, 11, 0.4)]
+    assert personal_data.most_likely(spans) == [(3, 9, 0.9), (9, 12, 0.5)]
+
+
 def test_languages_of_whole_and_mixed_texts(docs, empty, spark):
     model = language_id.learn(spark.createDataFrame([(ENGLISH, "en"), (GERMAN, "de"), (None, "fr"), ("x", None)],
                                                     "text string, lang string"))

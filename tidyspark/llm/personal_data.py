@@ -1,17 +1,23 @@
-"""Personal data in texts: fixed patterns, and further spans that evidence or boosted trees tell.
+"""Personal data in texts: fixed patterns, and further spans that boosted trees accept.
 
 E-mail and IP addresses, payment cards and phone numbers in their plain forms are always
-reported. Generators with high recall propose further spans: numbers in groups, written-out
-addresses, account numbers. Evidence settles many of them: check digits, national phone formats
-after a word like "call", addresses that are valid once rewritten, and on the other side dates,
-failed check digits and words like "invoice". Gradient-boosted trees decide about the rest by
-format. They learn from settled numbers only, so unsettled ones never count as counterexamples.
+reported. Generators with high recall propose further spans, which may overlap: numbers in
+groups, written-out addresses, account numbers. Gradient-boosted trees score every proposal by its
+format and by the words before it, a calibrated threshold accepts, and of overlapping ones the most
+likely stays.
+
+The trees learn from proposals that evidence settles: check digits, national phone formats after
+a word like "call", addresses that are valid once rewritten, and on the other side dates, failed
+check digits and words like "invoice". Others are left out, so they never count as counterexamples.
+Made-up lines give such examples of every kind, so the trees also know kinds that a corpus lacks.
 """
 
 from __future__ import annotations
 
+import random
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,9 +54,17 @@ DATE = re.compile(r"\(?(?:[12][0-9]{3}([-/.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]
 CONTEXT_CHARS = 30
 TRAINING_DOCUMENTS = 10_000
 TRAINING_CANDIDATES = 20_000
-TREES, DEPTH, RATE = 40, 3, 0.3
+TREES, DEPTH, RATE = 40, 4, 0.3
 LEAST_PRECISION = 0.98
-FEWEST_EXAMPLES = 50
+NUMBERS, ADDRESSES, ACCOUNTS = range(3)  # the generators
+# Lines to learn from; each # becomes a digit. The words say what a number is.
+EXAMPLE_LINES = 1500
+PHONE_FORMATS = ["0## #### ####", "0# ## ## ## ##", "0### ######", "(###) ###-####", "###-###-####", "###.###.####",
+                 "1-###-###-####", "00## ### ######"]
+OTHER_FORMATS = ["########", "####-####-##", "###-#-##-######-#", "##############", "#### #### #### ####", "#.##.###.####",
+                 "20##-0#-1#", "1#.0#.20##", "20##-0#-1# 1#"]
+PHONE_LEADS = ["call", "phone", "tel.", "mobile", "contact me on", "fax"]
+OTHER_LEADS = ["order", "invoice", "isbn", "serial", "ticket", "ref"]
 SPANS = "array<struct<start:int,place:int,end:int>>"
 SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("place", pa.int32()), ("end", pa.int32())]))
 
@@ -101,34 +115,78 @@ def account_end(text: str, start: int, end: int) -> int | None:
     return places[-1] + 1 if int("".join(str(int(c, 36)) for c in found[4:] + found[:4])) % 97 == 1 else None
 
 
-def settled_spans(text: str) -> list[tuple[int, int]]:
-    """Account numbers with right check digits, and addresses that are valid once rewritten."""
-    spans = [(m.start(), end) for m in ACCOUNT.finditer(text) if (end := account_end(text, *m.span()))]
-    for m in ADDRESS.finditer(text):
-        plain = re.sub(f"{DOT}", ".", re.sub(f"{AT}| at ", "@", m[0], count=1, flags=re.IGNORECASE), flags=re.IGNORECASE)
-        if REWRITTEN.fullmatch(plain):
-            spans.append(m.span())
-    return spans
-
-
-def is_personal(text: str, start: int, end: int) -> bool | None:
-    """What evidence says about a number that no fixed pattern has found; None if it says nothing."""
-    digits, before = digits_of(text[start:end]), text[max(0, start - CONTEXT_CHARS):start]
-    if DATE.match(text, start, end) or len(digits) > 19 or len(digits) >= 14 and not luhn(digits):
-        return False
-    words = [max((m.end() for m in word.finditer(before)), default=-1) for word in (PHONE_WORD, OTHER_WORD)]
-    if words[1] > words[0]:  # the nearer word counts
-        return False
-    return True if words[0] >= 0 and NATIONAL.fullmatch(digits) else None
-
-
-def features(text: str, start: int, end: int) -> list[float]:
-    """Format of a number, without a country code: a leading + would only restate a fixed pattern."""
+def proposals(text: str, fixed: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Start, end and generator of possible personal data outside the ``fixed`` spans, by start."""
+    spans = [(*m.span(), NUMBERS) for m in NUMBER.finditer(text)]
+    spans += [(*m.span(), ADDRESSES) for m in ADDRESS.finditer(text)]
+    spans += [(m.start(), account_end(text, *m.span()) or m.end(), ACCOUNTS) for m in ACCOUNT.finditer(text)]
+    # Fixed spans of different kinds may overlap, so each end is the last one so far.
+    starts, ends = [a for a, _, _ in fixed], []
+    for _, _, end in fixed:
+        ends.append(max(end, ends[-1] if ends else 0))
+    return sorted(s for s in spans if (i := bisect_right(ends, s[0])) == len(ends) or starts[i] >= s[1])
+
+
+def is_valid(text: str, start: int, end: int, generator: int) -> bool:
+    """Whether an account number has right check digits, an address is one once rewritten, or a
+    number has the format of a national phone number."""
+    if generator == ACCOUNTS:
+        return account_end(text, start, end) == end
+    if generator == NUMBERS:
+        return bool(NATIONAL.fullmatch(digits_of(text[start:end])))
+    plain = re.sub(f"{AT}| at ", "@", text[start:end], count=1, flags=re.IGNORECASE)
+    return bool(REWRITTEN.fullmatch(re.sub(DOT, ".", plain, flags=re.IGNORECASE)))
+
+
+def features(text: str, start: int, end: int, generator: int) -> list[float]:
+    """Format of a span, without a country code (a leading + would only restate a fixed pattern),
+    then how near the words before it are that speak for a phone number and for something else."""
     found = COUNTRY_CODE.sub("", text[start:end], count=1)
-    digits, groups = digits_of(found), re.findall(r"[0-9]+", found)
-    return [len(found), len(digits), len(digits) / len(found), len(groups), max(map(len, groups)), len(groups[0]),
-            len(groups[-1]), len(set(digits)), found.count("."), found.count(" ") + found.count("-"), "(" in found,
-            len(digits) >= 14 and luhn(digits)]
+    digits, groups = digits_of(found), re.findall(r"[0-9]+", found) or [""]
+    before = text[max(0, start - CONTEXT_CHARS):start]
+    near = [max((m.end() - len(before) for m in word.finditer(before)), default=-CONTEXT_CHARS)
+            for word in (PHONE_WORD, OTHER_WORD)]
+    return [generator, is_valid(text, start, end, generator), DATE.match(text, start, end) is not None,
+            len(digits) >= 14 and luhn(digits), len(found), len(digits), len(digits) / len(found), len(groups),
+            max(map(len, groups)), len(groups[0]), len(groups[-1]), len(set(digits)), found.count("."),
+            found.count(" ") + found.count("-"), "(" in found, *near, near[0] - near[1]]
+
+
+def evidence(x: list[float]) -> bool | None:
+    """What the ``features`` of a proposal settle about it; None if nothing."""
+    generator, valid, date, card, _, digits, *_, nearer = x
+    if generator != NUMBERS:
+        return bool(valid)
+    if date or digits > 19 or digits >= 14 and not card or nearer < 0:
+        return False
+    return True if valid and nearer > 0 else None
+
+
+def examples(text: str) -> list[list[float]]:
+    """Features and truth of what is settled in a text, once with the words before it and once as if
+    there were none, so that the trees can judge by format alone."""
+    fixed = fixed_spans(text)
+    known = [(features(text, a, b, NUMBERS), True) for a, kind, b in fixed if KINDS[kind] in ("card", "phone")]
+    known += [(x, truth) for span in proposals(text, fixed) if (truth := evidence(x := features(text, *span))) is not None]
+    return [[float(value) for value in (*x[:-3], *near, truth)] for x, truth in known
+            for near in (x[-3:], (-CONTEXT_CHARS, -CONTEXT_CHARS, 0))]
+
+
+def example_lines() -> Iterator[str]:
+    """Made-up lines with numbers, addresses and account numbers that belong to nobody."""
+    draw = random.Random(1)
+    fill = lambda form: re.sub("#", lambda _: draw.choice("23456789"), form)
+    word = lambda: "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9)))
+    for _ in range(EXAMPLE_LINES // 5):
+        yield f"{draw.choice(PHONE_LEADS)} {fill(draw.choice(PHONE_FORMATS))}"
+        yield f"{draw.choice(OTHER_LEADS)} {fill(draw.choice(OTHER_FORMATS + PHONE_FORMATS[:1]))}"
+        yield f"{word()} {fill(draw.choice(OTHER_FORMATS))}"
+        at, dot = draw.choice([(" (at) ", "."), (" [at] ", " [dot] "), (" at ", " dot "), (" @ ", ".")])
+        yield f"{word()}{at}{word()}{dot}{draw.choice(['com', 'org', 'net', fill('##')])}"
+        country = draw.choice(sorted(ACCOUNT_SIZES))
+        number = fill("#" * (ACCOUNT_SIZES[country] - 4))
+        check = 98 - int(number + "".join(str(int(c, 36)) for c in country) + "00") % 97
+        yield f"{country}{(check + draw.choice([0, 0, 1])) % 100:02}{number}"
 
 
 class BoostedTrees:
@@ -148,7 +206,7 @@ class BoostedTrees:
         gain = lambda g, h: g * g / (h + 1)
         best = (1e-6, None, None)
         for i in range(x.shape[1] if depth else 0):
-            for limit in np.unique(np.quantile(x[:, i], np.linspace(0.05, 0.95, 10))):
+            for limit in np.unique(np.quantile(np.unique(x[:, i]), np.linspace(0, 0.95, 12), method="lower")):
                 low = x[:, i] <= limit
                 if low.any() and not low.all():
                     g, h = gradient[low].sum(), weight[low].sum()
@@ -170,74 +228,67 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-self.prior - sum(self.value(tree, x) for tree in self.trees)))
 
 
-def overlaps(start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
-    return any(a < end and start < b for a, _, b in spans)
-
-
-def learn(docs: DataFrame) -> tuple[BoostedTrees, float] | None:
-    """Trees and threshold from at most about ``TRAINING_DOCUMENTS`` documents, chosen by a hash
-    of the text, and ``TRAINING_CANDIDATES`` settled numbers; None if there are too few to learn."""
+def learn(docs: DataFrame) -> tuple[BoostedTrees, float]:
+    """Trees and threshold from ``example_lines`` and from at most about ``TRAINING_DOCUMENTS``
+    documents, chosen by a hash of the text, with at most ``TRAINING_CANDIDATES`` examples."""
     texts = docs.select("text").filter("text is not null")
     parts = 1_000_000
     share = min(1.0, TRAINING_DOCUMENTS / max(1, texts.count()))
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                fixed = fixed_spans(text)
-                rows += [[*features(text, a, b), True] for a, kind, b in fixed if KINDS[kind] in ("card", "phone")]
-                rows += [[*features(text, a, b), personal] for a, b in (m.span() for m in NUMBER.finditer(text))
-                         if not overlaps(a, b, fixed) and (personal := is_personal(text, a, b)) is not None]
-            yield pa.record_batch([pa.array([list(map(float, r)) for r in rows], pa.list_(pa.float64()))], ["x"])
+            rows = [x for text in batch.column(0).to_pylist() for x in examples(text)]
+            yield pa.record_batch([pa.array(rows, pa.list_(pa.float64()))], ["x"])
 
     found = (texts.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) < round(share * parts))
-             .mapInArrow(examples, "x array<double>").orderBy(F.xxhash64("x"), "x").limit(TRAINING_CANDIDATES).collect())
-    data = np.array([row.x for row in found])
-    if len(data) < FEWEST_EXAMPLES or not 0 < data[:, -1].mean() < 1:
-        return None
+             .mapInArrow(in_batches, "x array<double>").orderBy(F.xxhash64("x"), "x").limit(TRAINING_CANDIDATES).collect())
+    data = np.array([x for line in example_lines() for x in examples(line)] + [row.x for row in found])
     x, y = data[:, :-1], data[:, -1]
-    fitted = np.arange(len(y)) % 3 > 0
+    fitted = np.random.default_rng(0).random(len(y)) > 1 / 3
     trees = BoostedTrees(x[fitted], y[fitted])
-    # The lowest threshold above which enough of the settled numbers held back are personal data.
+    # The lowest threshold above which enough of the settled examples held back are personal data.
     chance, known = trees.chance(x[~fitted]), y[~fitted]
-    order = np.argsort(-chance)
-    precision = np.cumsum(known[order]) / np.arange(1, len(order) + 1)
+    levels = np.unique(chance)
+    precision = np.array([known[chance >= level].mean() for level in levels])
     good = np.flatnonzero(precision >= LEAST_PRECISION)
-    return (trees, float(chance[order][good[-1]])) if len(good) else None
+    return trees, float(levels[good[0]]) if len(good) else 1.0
+
+
+def most_likely(spans: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    """Of ``spans`` (start, end, chance; by start), the likeliest of those that overlap."""
+    chosen: list[tuple[int, int, float]] = []
+    for span in spans:
+        if not chosen or span[0] >= chosen[-1][1]:
+            chosen.append(span)
+        elif span[2] > chosen[-1][2]:
+            chosen[-1] = span
+    return chosen
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of every row of ``docs``: an array of ``start``, ``place`` (in
     ``KINDS``) and ``end`` in code points, sorted, end exclusive.
 
-    Spans of the fixed patterns may overlap those of another kind; spans that evidence or the
-    trees add overlap no other. Null and empty texts have no spans. Rows are searched one by one, so
+    Spans of the fixed patterns may overlap those of another kind; spans that the trees add
+    overlap no other. Null and empty texts have no spans. Rows are searched one by one, so
     repeated rows and null ids stay.
     """
     model = docs.sparkSession.sparkContext.broadcast(learn(docs))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, threshold = model.value
         for batch in in_slices(batches):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             spans = [fixed_spans(text) for text in texts]
-            more = []
-            for i, text in enumerate(texts):
-                for a, b in settled_spans(text):
-                    if not overlaps(a, b, spans[i]):
-                        spans[i].append((a, len(KINDS) - 1, b))
-                for a, b in (m.span() for m in NUMBER.finditer(text)):
-                    if not overlaps(a, b, spans[i]) and (personal := is_personal(text, a, b)) is not False:
-                        if personal:
-                            spans[i].append((a, len(KINDS) - 1, b))
-                        else:
-                            more.append((i, a, b))
-            if more and model.value:
-                trees, threshold = model.value
-                chance = trees.chance(np.array([features(texts[i], a, b) for i, a, b in more], float))
-                for (i, a, b), c in zip(more, chance):
+            proposed = [(i, *span) for i, text in enumerate(texts) for span in proposals(text, spans[i])]
+            accepted: dict[int, list[tuple[int, int, float]]] = {}
+            if proposed:
+                chance = trees.chance(np.array([features(texts[i], *span) for i, *span in proposed], float))
+                for (i, a, b, _), c in zip(proposed, chance.tolist()):
                     if c >= threshold:
-                        spans[i].append((a, len(KINDS) - 1, b))
+                        accepted.setdefault(i, []).append((a, b, c))
+            for i, own in accepted.items():
+                spans[i] += [(a, len(KINDS) - 1, b) for a, b, _ in most_likely(own)]
             rows = [[{"start": a, "place": k, "end": b} for a, k, b in sorted(own)] for own in spans]
             yield pa.record_batch([batch.column(0), pa.array(rows, SPAN_TYPE)], ["doc_id", "spans"])
 
