@@ -1,6 +1,6 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
-from tidyspark.plans.analytics import sales_without_client
+from tidyspark.plans.analytics import detailed_sales, sales_without_client
 from tidyspark.plans.catalog import catalog_outputs, merge_catalogs
 from tidyspark.plans.clients import client_outputs, standardize_clients
 from tidyspark.plans.sales import converted_lines, kept_sales, tag_sales
@@ -40,3 +40,7 @@ def test_clean_tables_leave_out_the_quarantined_partition(spark, data_root, tmp_
         plan = plan_of(clean)
         filters = next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
         assert "NOT incomplete" in filters and "WindowGroupLimit" in plan
+
+
+def test_sales_and_client_versions_are_not_broadcast(spark, data_root, tmp_path):
+    assert "Broadcast" not in plan_of(detailed_sales(spark, f"{data_root}/sf0.001", str(tmp_path)))
