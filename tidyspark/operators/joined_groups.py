@@ -13,6 +13,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.operators.joins import large
 from tidyspark.session import remove_folder, scratch_folder
 
 
@@ -47,9 +48,9 @@ def joining_times(links: DataFrame) -> DataFrame:
 def _moved(links: DataFrame, first: DataFrame) -> DataFrame:
     """The links after one round; they join the same groups at the same times."""
     next_first = first.select(F.col("young").alias("old"), F.col("first").alias("next"))
-    ahead = links.join(next_first, "old", "left").select("young", "time", "old", F.when(
+    ahead = links.join(large(next_first), "old", "left").select("young", "time", "old", F.when(
         F.col("next.time") <= F.col("time"), F.col("next.old")).otherwise(F.col("old")).alias("to"))
-    both = ahead.join(first, "young")
+    both = ahead.join(large(first), "young")
     kept = (F.col("old") == F.col("first.old")) & (F.col("time") == F.col("first.time"))
     other = F.when(kept, F.col("young")).otherwise(F.col("first.old"))
     return both.select(F.greatest(other, "to").alias("young"), "time", F.least(other, "to").alias("old"))

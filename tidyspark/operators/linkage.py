@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.operators.joins import large
 from tidyspark.session import remove_folder, scratch_folder
 
 # Up to this length a name is looked up by all ways to leave out one letter, longer ones by halves.
@@ -29,9 +30,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     member = edges.select("node", "key").distinct()
     key_root = member.groupBy("key").agg(F.min("node").alias("root"))
-    parent = linked_roots(member.join(key_root, "key").select(
+    parent = linked_roots(member.join(large(key_root), "key").select(
         F.col("node").alias("a"), F.col("root").alias("b")))
-    return nodes.select("node").join(parent, "node", "left").select(
+    return nodes.select("node").join(large(parent), "node", "left").select(
         "node", F.coalesce("root", "node").alias("component"))
 
 
@@ -88,13 +89,13 @@ def _large_star(links: DataFrame) -> DataFrame:
         links.select(F.col("lo").alias("x"), F.col("hi").alias("y")))
     smallest = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
     larger = both.filter(F.col("y") > F.col("x"))
-    return _ordered(larger.join(smallest, "x").select(F.col("y").alias("a"), F.col("m").alias("b")))
+    return _ordered(larger.join(large(smallest), "x").select(F.col("y").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and each of its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = links.join(smallest, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    moved = links.join(large(smallest), "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
     own = smallest.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _ordered(moved.unionByName(own))
 
@@ -102,7 +103,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def with_group_size(df: DataFrame, group_col: str, size_col: str) -> DataFrame:
     """Add the number of rows of each group (aggregated, then joined back by group)."""
     sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias(size_col))
-    return df.join(sizes, group_col)
+    return df.join(large(sizes), group_col)
 
 
 def name_letters(c: Column | str) -> Column:
@@ -139,9 +140,10 @@ def similar_names(people: DataFrame, same: str, names: list[str]) -> DataFrame:
     keys = reduce(lambda done, name: F.flatten(F.transform(done, lambda k: F.transform(
         one_edit_keys(F.col(name)), lambda n: F.xxhash64(k, n)))), names, F.array(F.xxhash64(same)))
     keyed = people.select("person", F.explode(F.array_distinct(keys)).alias("key"))
-    pairs = (keyed.withColumnRenamed("person", "a").join(keyed.withColumnRenamed("person", "b"), "key")
+    pairs = (keyed.withColumnRenamed("person", "a").join(large(keyed.withColumnRenamed("person", "b")), "key")
              .filter("a < b").select("a", "b").distinct())
     for side in ("a", "b"):
-        pairs = pairs.join(people.select(F.col("person").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in (same, *names)]), side)
+        pairs = pairs.join(large(people.select(
+            F.col("person").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in (same, *names)])), side)
     close = [F.levenshtein(f"{name}_a", f"{name}_b", 1) >= 0 for name in names]
     return pairs.filter(reduce(Column.__and__, close, F.col(f"{same}_a") == F.col(f"{same}_b"))).select("a", "b")
