@@ -3,7 +3,7 @@
 from tidyspark.plans.analytics import detailed_sales, sales_without_client
 from tidyspark.plans.catalog import catalog_outputs, merge_catalogs
 from tidyspark.plans.clients import client_outputs, standardize_clients
-from tidyspark.plans.linkage import all_client_records, with_person
+from tidyspark.plans.linkage import all_client_records, client_fuzzy_duplicates, with_person
 from tidyspark.plans.sales import converted_lines, kept_sales, tag_sales
 from tidyspark.sources.export_lines import read_export_lines, records
 from tidyspark.sources.sink import write_split
@@ -49,3 +49,7 @@ def test_sales_and_client_versions_are_not_broadcast(spark, data_root, tmp_path)
 
 def test_persons_are_not_broadcast(spark, data_root):
     assert "Broadcast" not in plan_of(with_person(all_client_records(spark, f"{data_root}/sf0.001")))
+
+
+def test_reported_persons_are_not_broadcast(spark, data_root):
+    assert "Broadcast" not in plan_of(client_fuzzy_duplicates(spark, f"{data_root}/sf0.001"))
