@@ -1,5 +1,6 @@
 """Products under several SKUs, and rules between columns, against comparisons of everything."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidyspark.operators.standardize import weight_from_text_expr
+from tidyspark.operators.word_sets import names_to_compare, similar_word_sets
 from tidyspark.plans.column_rules import ROW_NUMBERS, rules_of_table, table_column_rules
 from tidyspark.plans.products import CATALOGS, catalog_same_products
 from tidyspark.sources.tables import read_table
@@ -41,6 +43,27 @@ def test_same_products_equal_comparing_all_rows(spark, data_root, folder):
     assert expected and sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_similar_word_sets_of_all_sizes_equal_comparing_all(spark):
+    draw = random.Random(3)
+    # Made-up names of few words, and variants of longer ones.
+    sets = {(kg, *sorted(draw.sample("abcdefgh", n))) for kg in (1, 2) for n in range(1, 8) for _ in range(6)}
+    for size in (8, 12, 13, 24, 25, 40):
+        words = [f"w{i:02}" for i in range(size)]
+        sets |= {(1, *sorted(draw.sample(words, size - less))) for less in range(size // 2)}
+    rows = [(i, kg, words) for i, (kg, *words) in enumerate(sorted(sets))]
+    names = spark.createDataFrame(rows, "node long, kg int, words array<string>")
+    want = {(a, b) for (a, kg, x), (b, other, y) in combinations(rows, 2)
+            if kg == other and 3 * len({*x} & {*y}) >= 2 * len({*x} | {*y})}
+    assert {tuple(r) for r in similar_word_sets(names, "kg").collect()} == want and want
+
+
+def test_frequent_words_bring_no_names_together(spark):
+    # Made-up names that share two of three words.
+    names = spark.createDataFrame([(i, 1, ["lamp", "large", f"n{i}"]) for i in range(50)] + [
+        (i, 1, ["lamp", f"n{i % 7}", f"o{i % 11}"]) for i in range(50, 120)], "node long, kg int, words array<string>")
+    assert names_to_compare(names, "kg").count() == 0
+
+
 def plain_rules(rows, columns):
     """Rules by grouping the rows for every candidate."""
     rules = {}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import strip
+from tidyspark.operators.joins import large
 from tidyspark.operators.linkage import linked_roots
 from tidyspark.operators.standardize import weight_from_text_expr
 from tidyspark.operators.word_sets import similar_word_sets, words_of
@@ -34,13 +35,13 @@ def same_products(listings: DataFrame, out_dir: str) -> DataFrame:
     names = written(named.groupBy("kg", "words").agg(
         F.min(F.col("row_no") * len(CATALOGS) + place).alias("node")), f"{out_dir}/product_names")
     links = written(similar_word_sets(names, "kg"), f"{out_dir}/similar_names")
-    products = names.join(linked_roots(links).withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select(
+    products = names.join(large(linked_roots(links).withColumnRenamed("node", "of")), F.col("node") == F.col("of"), "left").select(
         "kg", "words", F.coalesce("root", "node").alias("product"))
-    placed = named.join(products, ["kg", "words"])
+    placed = named.join(large(products), ["kg", "words"])
     skus = placed.groupBy("product").agg(
         F.count(F.lit(1)).alias("group_rows"), F.min("sku").alias("product_sku"),
         ((F.min("sku") != F.max("sku")) | (F.count("sku") < F.count(F.lit(1)))).alias("several"))
-    return placed.join(skus.filter("several and product_sku is not null"), "product").select(
+    return placed.join(large(skus.filter("several and product_sku is not null")), "product").select(
         "source", "row_no", "sku", "group_rows", "product_sku")
 
 
