@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tidyspark.operators.dependencies import rule_groups
 from tidyspark.operators.standardize import weight_from_text_expr
 from tidyspark.operators.word_sets import names_to_compare, similar_word_sets
 from tidyspark.plans.column_rules import ROW_NUMBERS, rules_of_table, table_column_rules
@@ -64,6 +65,11 @@ def test_frequent_words_bring_no_names_together(spark):
     assert names_to_compare(names, "kg").count() == 0
 
 
+def test_each_value_of_a_rule_is_shuffled_as_one_number(spark):
+    groups = rule_groups(spark.createDataFrame([("x", "y")], "a string, b string"), [(("a",), "b"), ((), "b")])
+    assert dict(groups.dtypes) == {"rule": "int", "group": "bigint", "value": "bigint"} and groups.count() == 2
+
+
 def plain_rules(rows, columns):
     """Rules by grouping the rows for every candidate."""
     rules = {}
