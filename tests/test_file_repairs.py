@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
 from tidyspark.plans.deliveries import record_values, with_header
-from tidyspark.plans.file_repairs import TABLES, best_names, repair_files
+from tidyspark.plans.file_repairs import TABLES, best_names, looks_of_columns, repair_files
 from tidyspark.sources.tables import read_table
 
 
@@ -33,6 +33,12 @@ def test_files_are_read_by_their_values(spark, data_root, tmp_path):
     assert {(r.file_id, r.position): r.column_name for r in again.collect()} == named
 
 
+def test_each_value_is_looked_at_once(spark, data_root):
+    looks = looks_of_columns({kind: read_table(spark, f"{data_root}/odd", table) for kind, table in TABLES.items()})
+    # The pattern that finds letters stands once in the plan of each table, not once for each use of a shape.
+    assert looks._jdf.queryExecution().optimizedPlan().toString().count(r"\p{L}") <= len(TABLES)
+
+
 def test_columns_that_fit_two_names_stay_unclear():
     # Scores by column, then name: the last two columns could change places.
     sure = np.array([[0.0, -50, -50], [-50, 0, -2], [-50, -1, 0]])

@@ -26,29 +26,29 @@ from tidyspark.sources.tables import read_table
 TABLES = {"clients": "customer_records", "catalog_fr": "catalog_fr", "catalog_us": "catalog_us", "sales": "sales_feed"}
 CLEAR_MARGIN = 5.0  # in log likelihood
 SMOOTHING = 0.5
+MOST_COLUMNS = max(map(len, EXPECTED_COLUMNS.values()))
 
 
-def features(value: Column) -> Column:
-    """What a value looks like: itself, its length, its shape (letters as ``a``, digits as ``9``) and
-    its shape without repeats. Null for a null value."""
-    text = F.lower(strip(value))
-    shape = F.regexp_replace(F.regexp_replace(text, r"\p{L}", "a"), r"\p{Nd}", "9")
-    told = [text, F.least(F.length(text), F.lit(40)).cast("string"), F.substring(shape, 1, 20),
-            F.substring(F.regexp_replace(shape, r"(.)\1+", "$1"), 1, 20)]
-    return F.when(text.isNotNull(), F.transform(
-        F.array(*[F.struct(F.lit(i).alias("i"), t.alias("t")) for i, t in enumerate(told)]),
-        lambda f: F.xxhash64(f["i"], f["t"])))
+def with_features(values: DataFrame) -> DataFrame:
+    """``values`` with a row for each ``feature`` of a ``value``, instead of the value: itself, its length, its
+    shape (letters as ``a``, digits as ``9``) and its shape without repeats. Null values have none."""
+    # Every step is a column of its own, so that it is worked out once for a value.
+    shaped = (values.filter("value is not null").withColumn("text", F.lower(strip(F.col("value"))))
+              .withColumn("letters", F.regexp_replace("text", r"\p{L}", "a"))
+              .withColumn("shape", F.regexp_replace("letters", r"\p{Nd}", "9")))
+    told = [F.col("text"), F.least(F.length("text"), F.lit(40)).cast("string"), F.substring("shape", 1, 20),
+            F.substring(F.regexp_replace("shape", r"(.)\1+", "$1"), 1, 20)]
+    features = F.array(*[F.xxhash64(F.lit(i), t) for i, t in enumerate(told)])
+    return shaped.select(*[c for c in values.columns if c != "value"], F.explode(features).alias("feature"))
 
 
 def looks_of_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """``kind``, ``feature``, ``name`` (the place of a column name in its kind) and ``n``, how many
     values of that column have the feature."""
-    parts = []
-    for kind, table in tables.items():
-        columns = F.array(*[features(F.col(c)) for c in EXPECTED_COLUMNS[kind]])
-        parts.append(table.select(F.lit(kind).alias("kind"), F.posexplode(columns).alias("name", "found"))
-                     .select("kind", "name", F.explode("found").alias("feature")))
-    return reduce(DataFrame.unionByName, parts).groupBy("kind", "name", "feature").agg(F.count(F.lit(1)).alias("n"))
+    values = [table.select(F.lit(kind).alias("kind"), F.posexplode(F.array(*EXPECTED_COLUMNS[kind])).alias("name", "value"))
+              for kind, table in tables.items()]
+    return (with_features(reduce(DataFrame.unionByName, values)).groupBy("kind", "name", "feature")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def fits(files: DataFrame, looks: DataFrame) -> DataFrame:
@@ -62,20 +62,17 @@ def fits(files: DataFrame, looks: DataFrame) -> DataFrame:
         for kind, columns in EXPECTED_COLUMNS.items()])
     names = every.join(names, ["kind", "name"], "left").select(
         "kind", "name", F.coalesce("unseen", F.lit(float(np.log(SMOOTHING)))).alias("unseen"))
-    gains = looks.filter("n > 1").join(names, ["kind", "name"]).select(
-        "kind", "name", "feature", F.log1p(F.col("n") / SMOOTHING).alias("gain"))
+    gain = [F.sum(F.when(F.col("name") == i, F.log1p(F.col("n") / SMOOTHING))) for i in range(MOST_COLUMNS)]
+    gains = looks.filter("n > 1").groupBy("kind", "feature").agg(F.array(*gain).alias("gains"))
 
-    values = F.transform("values", lambda v: F.coalesce(features(null_if_token(v)), F.array().cast("array<long>")))
-    found = (record_values(files).select("file_id", "kind", F.posexplode(values).alias("column", "found"))
-             .select("file_id", "kind", "column", F.explode("found").alias("feature"))
+    values = F.transform("values", null_if_token)
+    found = (with_features(record_values(files).select("file_id", "kind", F.posexplode(values).alias("column", "value")))
              .groupBy("file_id", "kind", "column", "feature").agg(F.count(F.lit(1)).alias("n")))
-    gained = found.join(gains, ["kind", "feature"]).groupBy("file_id", "column", "name").agg(
-        F.sum(F.col("n") * F.col("gain")).alias("gain"))
-    sizes = found.groupBy("file_id", "column").agg(F.sum("n").alias("size"))
+    totals = found.join(gains, ["kind", "feature"], "left").groupBy("file_id", "column").agg(
+        F.sum("n").alias("size"), F.array(*[F.sum(F.col("n") * F.col("gains")[i]) for i in range(MOST_COLUMNS)]).alias("gains"))
     columns = files.select("file_id", "kind", F.explode(F.sequence(F.lit(0), F.size("header") - 1)).alias("column"))
-    score = F.coalesce("size", F.lit(0)) * F.col("unseen") + F.coalesce("gain", F.lit(0.0))
-    return (columns.join(names, "kind").join(sizes, ["file_id", "column"], "left")
-            .join(gained, ["file_id", "column", "name"], "left").groupBy("file_id", "kind")
+    score = F.coalesce("size", F.lit(0)) * F.col("unseen") + F.coalesce(F.get("gains", F.col("name")), F.lit(0.0))
+    return (columns.join(names, "kind").join(totals, ["file_id", "column"], "left").groupBy("file_id", "kind")
             .agg(F.array_sort(F.collect_list(F.struct("column", "name", score.alias("score")))).alias("fits"))
             .select("file_id", "kind", F.col("fits.score").alias("scores")))
 
@@ -118,6 +115,8 @@ def repair_files(files: DataFrame, tables: dict[str, DataFrame], out_dir: str) -
     Writes under ``out_dir`` the records of rejected files whose columns are all clear, one table for
     each kind, and ``accuracy``, the share of columns of accepted files that got their header's name.
     """
+    # Whole files can lie in one block of their table, which a single task would have to cut into records.
+    files = written(files.select("file_id", "file_name", "content").repartition("file_id"), f"{out_dir}/delivered_files")
     looks = written(looks_of_columns(tables), f"{out_dir}/looks_of_columns")
     recognised = recognised_columns(files, looks)
     columns = written(recognised.select("file_id", "rejected", F.posexplode(F.arrays_zip("header", "names")).alias("position", "of"))
