@@ -35,6 +35,13 @@ def test_one_copy_stays_whatever_the_ids(spark):
     assert sorted(set(numbers) - {0, 1, 2, 3}) == [4, 5, 6, 7] and len(numbers) == 5
 
 
+def test_texts_are_not_shuffled_to_drop_copies(spark):
+    rows = [(i, sentence(i % 5), "en", "s", i) for i in range(10)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert len({r.text for r in kept.collect()}) == kept.count() == 5
+
+
 def test_mix_with_sources_that_have_no_words(spark):
     rows = [(i, sentence(i), "en", "full", 0) for i in range(30)]
     rows += [(100, None, "en", "empty", 0), (101, "", "en", "empty", 0), (102, " \n", "en", None, 0)]

@@ -32,6 +32,7 @@ KEPT_BITS = 4
 COMPARED = 128  # minima whose low bits are kept, 16 to a 64-bit number
 SHINGLES_AT_ONCE = 2048
 BLOCK_SHINGLES = 2_000_000
+DROPPED_AT_ONCE = 4_000_000  # row numbers in one broadcast, about 30 bytes each
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1 << 32, size=(BANDS * BAND_ROWS, 1), dtype=np.uint32) | np.uint32(1)
@@ -239,5 +240,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     numbered = rows.select(F.col(key).alias("doc_id"), "text")
-    dropped = near_duplicates(numbered).filter("not kept").select(F.col("doc_id").alias(key))
+    dropped = settled(near_duplicates(numbered).filter("not kept").select(F.col("doc_id").alias(key)))
+    if dropped.count() <= DROPPED_AT_ONCE:  # the texts then stay where they are
+        dropped = F.broadcast(dropped)
     return rows.join(dropped, key, "left_anti").select(*docs.columns)
