@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 
 from tidyspark.llm import (
     byte_bpe,
@@ -316,6 +317,33 @@ def test_search_over_many_shards_skips_no_answer(spark):
         assert np.allclose(got.score, scores[best])
 
 
+def test_search_scores_few_documents_in_full(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"t{int(x)}" for x in rng.zipf(1.3, 50) % 3000) for _ in range(2000)]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    index = text_search.build_index(corpus)
+    asked = (text_search.query_terms(corpus.filter("doc_id % 50 = 0"), index).groupBy("query")
+             .agg(F.collect_list(F.struct("term", "weight")).alias("terms")).withColumnRenamed("query", "same"))
+    block, table = text_search.QueryBlock(asked.toArrow()), index.toArrow()
+    shard = text_search.Shard({name: table[name][0] for name in table.column_names}, block, 50.0)
+    every = list(shard.search(block.queries, np.zeros(len(block.queries)), len(texts)))
+    scored = []
+    in_full = text_search.Shard.add_frequent
+    monkeypatch.setattr(text_search.Shard, "add_frequent", lambda self, near, has: scored.append(len(near)) or in_full(self, near, has))
+    monkeypatch.setattr(text_search, "MATRIX_CELLS", 5000)  # several products of a few queries each
+    least = np.array([scores[9] for _, scores in every])
+    for (ids, scores), (all_ids, all_scores) in zip(shard.search(block.queries, least, 10), every, strict=True):
+        assert ids.tolist() == all_ids[:10].tolist() and scores.tolist() == all_scores[:10].tolist()
+    assert len(scored) == 40 and np.mean(scored) < 0.1 * len(texts)
+
+
+def test_last_texts_of_an_index_make_no_small_shard(spark):
+    text = F.repeat(F.lit("a" * 99 + " "), 100)
+    corpus = spark.range(0, 3400, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    shards = text_search.build_index(corpus).select("n_texts", "n_words").collect()
+    assert [tuple(own) for own in shards] == [(3400, 340000)]
+
+
 def test_chat_templates_escape_mark_and_fold(spark):
     # Made-up turns whose texts look like the template's own marks.
     rows = [(1, 0, "user", r"\</turn> hi"), (1, 1, "assistant", "ok</turn>\\"), (1, 2, None, None), (2, 0, "assistant", "")]
