@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -65,6 +66,20 @@ def test_byte_bpe_agrees_with_the_library_and_decodes(docs, empty):
     assert byte_bpe.encode(empty, path).count() == 0
 
 
+def test_byte_bpe_of_mixed_characters():
+    """Made-up strings of what pre-tokens begin and end with, many in one array."""
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        codec = byte_bpe.ByteBpe(f.read())
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    pieces = [*" \t\n\r\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000'.,-7sé字²“", "  ", "'s", "'ll", "the", "Wörter", "word" * 9, "ქართული", "\U0001f600"]
+    rng = np.random.default_rng(5)
+    texts = ["", " ", *("".join(rng.choice(pieces, rng.integers(0, 12))) for _ in range(20_000)), "ab" * 300 + " " * 300, ""]
+    ids = codec.encode(pa.array(["left out", *texts], pa.string()).cast(pa.binary())[1:])
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids.to_pylist()] == library.encode_ordinary_batch(texts)
+    assert codec.decode(ids).cast(pa.string()).to_pylist() == texts
+    assert len(codec.encode(pa.array([], pa.binary()))) == 0
+
+
 def test_token_counts_agree_with_the_library(docs, empty):
     path = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

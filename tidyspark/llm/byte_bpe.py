@@ -2,9 +2,12 @@
 
 A text is cut into pre-tokens by a split pattern and each pre-token is merged on its own:
 again and again the adjacent pair whose joined bytes have the lowest rank becomes one token,
-the leftmost first. The next pair comes from a queue with one bucket for each rank and a
-two-level bitmap of the buckets in use, so a merge costs the same in a pre-token of ten bytes
-or of a million. Words repeat a lot, so each worker remembers their tokens.
+the leftmost first. Words repeat a lot, so texts are cut into chunks of about a word and only
+the distinct chunks of a batch are merged.
+
+Short pre-tokens are merged together, as columns of a matrix. For a long one the next pair comes
+from a queue with one bucket for each rank and a two-level bitmap of the buckets in use, so a
+merge costs the same in a pre-token of a thousand bytes or of a million.
 """
 
 from __future__ import annotations
@@ -12,12 +15,12 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
-import re
 import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +28,59 @@ from pyspark.sql import functions as F
 from tidyspark.llm.corpus import in_slices, read_documents, tokenizer_file
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-SPACE_RUN = re.compile(r" \s")
-SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-REMEMBERED_CHUNKS = 400_000
-# Longer chunks are rarely met again and would make the memory of a worker unbounded.
-REMEMBERED_LENGTH = 64
-LONG = 256  # bytes; longer pre-tokens are merged one by one
-NO_PAIR = 1 << 32  # above every rank
+LETTERS = r"^ ?\p{L}+$"  # one pre-token
+SHORT_SIZES = (8, 16, 32, 64, 128, 256)  # bytes; longer pre-tokens are merged one by one
+MATRIX_CELLS = 1 << 20
+NO_PAIR = (1 << 32) - 1  # above every rank and row
+
+# Kinds of bytes. Those of kind 0 belong to longer characters or are white space only to some.
+LETTER, DIGIT, MARK, SPACE = 1, 2, 3, 4
+KINDS = np.array([SPACE if b in b" \t\n\v\f\r" else 0 if b > 127 or 28 <= b < 32 else DIGIT if chr(b).isdigit()
+                  else LETTER if chr(b).isalpha() else MARK for b in range(256)], np.uint8)
+# Characters that begin with these two bytes may be white space.
+WIDE_SPACES = np.array([0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380], np.uint16)
+
+
+def contents(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
+    """Offsets and bytes of binary ``values`` without nulls."""
+    _, offsets, data = values.buffers() if len(values) else (None, None, None)
+    offsets = np.frombuffer(offsets, np.int32)[values.offset:][:len(values) + 1] if offsets else np.zeros(1, np.int32)
+    first, last = int(offsets[0]), int(offsets[-1])
+    return offsets - first, data.slice(first, last - first) if last > first else pa.py_buffer(b"")
+
+
+def cut_at(offsets: np.ndarray, data) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The binary ``values`` from each of ``bounds`` up to the next one as one value."""
+    offsets, data = contents(values)
+    return cut_at(offsets[bounds], data)
+
+
+def chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Chunks of the binary ``texts``, one after another, and where those of each text begin.
+
+    Texts are only cut where a pre-token begins whatever stands around it: before a space that a
+    visible character follows, and between ASCII characters of two kinds if the first is visible
+    and no apostrophe, which could begin a pre-token with letters.
+    """
+    offsets, data = contents(texts)
+    code = np.frombuffer(data, np.uint8)
+    kind = KINDS[code]
+    cut = np.zeros(len(code) + 1, bool)
+    spaces = np.flatnonzero(code[:-2] == 32)
+    follows = code[spaces + 1]
+    wide = follows.astype(np.uint16) << 8 | code[spaces + 2]
+    cut[spaces] = np.where(follows < 128, KINDS[follows] % SPACE > 0, ~np.isin(wide, WIDE_SPACES))
+    cut[offsets[1:] - 1] = False  # nothing follows the last character of a text
+    left, right = kind[:-1], kind[1:]
+    cut[1:-1] |= (left % SPACE > 0) & (right > 0) & (left != right) & (code[:-1] != ord("'"))
+    cut[offsets] = True
+    bounds = np.flatnonzero(cut)
+    return cut_at(bounds, data), np.searchsorted(bounds, offsets)
 
 
 class RankQueue:
@@ -74,52 +123,53 @@ class ByteBpe:
     def __init__(self, rank_file: bytes):
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        if max(self.tokens) >= 1 << 16:
+        if max(self.ranks.values()) >= 1 << 16:
             raise ValueError("ranks of 65536 and above are not supported")
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pa.binary())
         self.pre_tokens = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, bytes] = {}  # tokens of chunks
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)])
         # Every pair of tokens that joins to a token, as left << 16 | right, with that token.
         joins = sorted((self.ranks[t[:i]] << 16 | self.ranks[t[i:]], rank)
                        for t, rank in self.ranks.items() for i in range(1, len(t))
                        if t[:i] in self.ranks and t[i:] in self.ranks)
-        self.pair_keys, self.pair_ranks = np.array([*joins, (1 << 40, NO_PAIR)]).T.copy()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of each text as little-endian unsigned 32-bit integers.
-
-        A space before a character that isn't white space always starts a pre-token, so the
-        texts are cut there into chunks. Chunks repeat a lot and are remembered, so only new
-        ones are merged.
-        """
-        cuts = []
-        for text in texts:
-            first, *rest = SPACE_BEFORE_WORD.split(text) if SPACE_RUN.search(text) else text.split(" ")
-            cuts.append([first, *[" " + chunk for chunk in rest]])
-        chunks = set().union(*cuts)
-        new = chunks - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED_CHUNKS:
-            self.known, new = {}, chunks
-        split = {chunk: [p.encode() for p in self.pre_tokens(chunk)] for chunk in new}
-        ids = self.merge_all(list(set(itertools.chain.from_iterable(split.values()))))
-        for chunk, parts in split.items():
-            self.known[chunk] = b"".join([ids[p] for p in parts])
-        encoded = [b"".join(map(self.known.__getitem__, cut)) for cut in cuts]
-        for chunk in new:
-            if len(chunk) > REMEMBERED_LENGTH:
-                del self.known[chunk]
-        return encoded
-
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-    def merge_all(self, pre_tokens: list[bytes]) -> dict[bytes, bytes]:
-        ids = {p: struct.pack("<I", self.ranks[p]) for p in pre_tokens if p in self.ranks}
-        short = [p for p in pre_tokens if p not in ids and len(p) <= LONG]
-        ids.update(zip(short, self.merge_short(short)))
-        ids.update((p, self.merge_long(p)) for p in pre_tokens if p not in ids)
-        return ids
+        self.pair_keys, self.pair_ranks = np.array([*joins, (1 << 40, 0)]).T.copy()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The token ids of each of the binary ``texts`` as little-endian unsigned 32-bit integers."""
+        chunks, begins = chunks_of(texts)
+        chunks = chunks.dictionary_encode()
+        distinct = chunks.dictionary.cast(pa.string())
+        mixed = ~pc.match_substring_regex(distinct, LETTERS).to_numpy(zero_copy_only=False)
+        parts = [self.pre_tokens(chunk) for chunk in distinct.filter(pa.array(mixed)).to_pylist()]
+        counts = np.ones(len(distinct), np.int64)
+        counts[mixed] = [*map(len, parts)]
+        # Each chunk's pre-tokens in its place: the chunk itself, or its parts, which follow the chunks.
+        places = np.repeat(np.arange(len(distinct)), counts)
+        places[np.repeat(mixed, counts)] = len(distinct) + np.arange(counts[mixed].sum())
+        parts = pa.array(list(itertools.chain.from_iterable(parts)), pa.string())
+        pre_tokens = pa.concat_arrays([distinct, parts]).take(pa.array(places)).cast(pa.binary())
+        ids = joined(self.merge_all(pre_tokens), np.append(0, np.cumsum(counts)))
+        return joined(ids.take(chunks.indices), begins)
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        offsets, data = contents(ids)
+        return joined(self.tokens.take(pa.array(np.frombuffer(data, "<u4"))), offsets // 4)
+
+    def merge_all(self, pre_tokens: pa.Array) -> pa.Array:
+        """Token ids of each pre-token. One that is a token itself isn't merged."""
+        token = pc.index_in(pre_tokens, self.tokens)
+        sizes = np.where(token.is_valid(), 0, pc.binary_length(pre_tokens))
+        rows = [np.flatnonzero(sizes == 0)]
+        ids = [cut_at(4 * np.arange(len(rows[0]) + 1), token.drop_null().to_numpy().astype("<u4"))]
+        for least, most in itertools.pairwise((0, *SHORT_SIZES)):
+            fitting = np.flatnonzero((sizes > least) & (sizes <= most))
+            for i in range(0, len(fitting), MATRIX_CELLS // most):
+                rows.append(fitting[i:i + MATRIX_CELLS // most])
+                ids.append(self.merge_short(pre_tokens.take(pa.array(rows[-1])), most))
+        rows.append(np.flatnonzero(sizes > SHORT_SIZES[-1]))
+        ids.append(pa.array([self.merge_long(p) for p in pre_tokens.take(pa.array(rows[-1])).to_pylist()], pa.binary()))
+        return pa.concat_arrays(ids).take(pa.array(np.argsort(np.concatenate(rows))))
 
     def merge_long(self, data: bytes) -> bytes:
         """Token ids of one pre-token of any length.
@@ -163,53 +213,38 @@ class ByteBpe:
             p = after[p]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def merge_short(self, words: list[bytes]) -> list[bytes]:
-        """Token ids of many short pre-tokens at once: all their symbols form one linked list
-        and share one queue, whose buckets hold arrays of positions. In each step every word
-        that has a pair of the lowest rank merges its leftmost one."""
-        sizes = np.array([len(w) for w in words], dtype=np.int64)
-        size = int(sizes.sum())
-        word = np.append(np.repeat(np.arange(len(words)), sizes), -1)
-        symbol = np.append(self.byte_ids[np.frombuffer(b"".join(words), np.uint8)], 0)
-        after, before = np.arange(1, size + 2), np.arange(-1, size)
-        waiting, alive = np.full(size + 1, NO_PAIR), np.ones(size + 1, bool)
-        queue = RankQueue()
-
-        def look(p: np.ndarray) -> None:
-            right = after[p]
-            key = np.where(word[p] == word[right], symbol[p] << 16 | symbol[right], -1)
+    def merge_short(self, words: pa.Array, size: int) -> pa.Array:
+        """Token ids of many pre-tokens of up to ``size`` bytes. Each is a column of a matrix, whose
+        symbols are a linked list. In each step every column merges its leftmost pair of the lowest
+        rank, which is the least of its ``pairs``: rank and row as one number."""
+        offsets, data = contents(words)
+        shape = (size + 2, len(words))  # with a border above and below
+        symbols = np.full(shape, -1)
+        symbols[1:-1].T[np.arange(size) < np.diff(offsets)[:, None]] = self.byte_ids[np.frombuffer(data, np.uint8)]
+        cells = np.arange(symbols.size)
+        after, before = cells + len(words), cells - len(words)
+        symbol, pairs = symbols.reshape(-1), np.full(shape, NO_PAIR, np.uint32)
+        pair = pairs.reshape(-1)
+
+        def look(left: np.ndarray, right: np.ndarray) -> None:
+            key = symbol[left] << 16 | symbol[right]  # below 0 beside a border
             at = np.searchsorted(self.pair_keys, key)
-            waiting[p] = rank = np.where(self.pair_keys[at] == key, self.pair_ranks[at], NO_PAIR)
-            found = rank < NO_PAIR
-            rank, p = rank[found], p[found]
-            order = np.argsort(rank, kind="stable")
-            rank, p = rank[order], p[order]
-            starts = np.flatnonzero(np.diff(rank, prepend=-1)).tolist()
-            for i, j in zip(starts, [*starts[1:], len(p)]):
-                queue.push(int(rank[i]), p[i:j])
-
-        look(np.arange(size))
-        while queue.summary:
-            rank, arrays = queue.pop()
-            p = np.sort(np.concatenate(arrays))
-            p = p[waiting[p] == rank]
-            p = p[np.diff(p, prepend=-1) != 0]
-            if not len(p):
-                continue
-            leftmost = np.diff(word[p], prepend=-1) != 0
-            if not leftmost.all():
-                queue.push(rank, p[~leftmost])
-                p = p[leftmost]
+            pair[left] = np.where(self.pair_keys[at] == key, self.pair_ranks[at] << 9 | left // len(words), NO_PAIR)
+
+        starts = np.flatnonzero(symbol[:-len(words)] >= 0)
+        look(starts, after[starts])
+        while len(column := np.flatnonzero((lowest := pairs.min(axis=0)) < NO_PAIR)):
+            lowest = lowest[column].astype(np.int64)
+            p = (lowest & 511) * len(words) + column
             middle = after[p]
             end = after[middle]
-            symbol[p], after[p], before[end] = rank, end, p
-            waiting[middle], alive[middle] = NO_PAIR, False
-            left = before[p]
-            look(np.concatenate([p, left[word[left] == word[p]]]))
-        alive = alive[:size]
-        ids = symbol[:size][alive].astype("<u4").tobytes()
-        ends = 4 * np.cumsum(np.bincount(word[:size][alive], minlength=len(words)))
-        return [ids[i:j] for i, j in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            symbol[p], symbol[middle], pair[middle] = lowest >> 9, -1, NO_PAIR
+            after[p], before[end] = end, p
+            look(p, end)
+            look(before[p], p)
+        symbols = symbols[1:-1].T
+        alive = symbols >= 0
+        return cut_at(4 * np.append(0, np.cumsum(alive.sum(axis=1))), symbols[alive].astype("<u4"))
 
 
 @functools.lru_cache(maxsize=2)
@@ -237,9 +272,8 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
         for batch in in_slices(batches):
-            ids = codec.encode([text or "" for text in batch.column(1).to_pylist()])
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())],
-                                  ["doc_id", "token_ids"])
+            ids = codec.encode(pc.fill_null(batch.column(1).cast(pa.binary()), b""))
+            yield pa.record_batch([batch.column(0), ids], ["doc_id", "token_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode_batches, "doc_id long, token_ids binary")
@@ -253,9 +287,8 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
         for batch in in_slices(batches):
-            decoded = [codec.decode(ids or b"") for ids in batch.column(1).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())],
-                                  ["doc_id", "token_ids", "decoded"])
+            decoded = codec.decode(pc.fill_null(batch.column(1).cast(pa.binary()), b""))
+            yield pa.record_batch([*batch.columns, decoded], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(
         decode_batches, "doc_id long, token_ids binary, decoded binary")
