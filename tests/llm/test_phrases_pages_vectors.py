@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidyspark.llm import collocations, main_text, whitening
@@ -57,6 +58,18 @@ def test_collocations_equal_counting_every_phrase(spark, words):
         [(r.text, r.lang) for r in docs.collect()], 4, 30)
 
 
+def test_words_between_any_number_of_spaces():
+    words = collocations.Words(b"  the  caf\xc3\xa9\n\n \n is open \nnow\n")
+    assert words.texts(np.array([0, 1, 2]), np.array([1, 1, 4])).to_pylist() == ["the café", "café", "is open now"]
+    assert (words.line_starts.tolist(), words.line_end.tolist()) == ([0, 2, 4], [2, 2, 4, 4, 5])
+    assert len(collocations.chunks_of([b"", b" \t"])) == 0
+
+
+def test_small_batches_are_counted_together():
+    batches = [pa.record_batch({"lang": [lang], "chunk": ["a b"]}) for lang in ["en", "de"] * 50]
+    assert [(lang, rows.num_rows) for lang, rows in collocations.by_language(iter(batches))] == [("en", 50), ("de", 50)]
+
+
 def test_collocations_of_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], DOCS)).collect() == []
 

@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm.corpus import in_slices, read_documents, tokenizer_file
+from tidyspark.llm.corpus import contents, cut_at, in_slices, joined, read_documents, tokenizer_file
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LETTERS = r"^ ?\p{L}+$"  # one pre-token
@@ -41,25 +41,6 @@ KINDS = np.array([SPACE if b in b" \t\n\v\f\r" else 0 if b > 127 or 28 <= b < 32
 WIDE_SPACES = np.array([0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380], np.uint16)
 
 
-def contents(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
-    """Offsets and bytes of binary ``values`` without nulls."""
-    _, offsets, data = values.buffers() if len(values) else (None, None, None)
-    offsets = np.frombuffer(offsets, np.int32)[values.offset:][:len(values) + 1] if offsets else np.zeros(1, np.int32)
-    first, last = int(offsets[0]), int(offsets[-1])
-    return offsets - first, data.slice(first, last - first) if last > first else pa.py_buffer(b"")
-
-
-def cut_at(offsets: np.ndarray, data) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """The binary ``values`` from each of ``bounds`` up to the next one as one value."""
-    offsets, data = contents(values)
-    return cut_at(offsets[bounds], data)
-
-
 def chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Chunks of the binary ``texts``, one after another, and where those of each text begin.
 

@@ -12,7 +12,6 @@ bit field of fixed size; a phrase that it lets through by mistake is counted and
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyspark.llm.corpus import in_slices, read_documents, settled
+from tidyspark.llm.corpus import SLICE_BYTES, contents, cut_at, in_slices, joined, read_documents, settled
 
 LONGEST = 5  # words in a phrase
 LEAST_COUNT = 100
@@ -40,39 +39,46 @@ PHRASE_TYPE = "lang string, phrase string, a long"
 
 
 class Words:
-    """The words of a buffer of lines. Words are runs of bytes between single spaces."""
+    """The words of lines that all end with a line break. Words are runs of bytes between spaces."""
 
-    def __init__(self, buffer: bytes):
-        self.buffer = buffer
-        code = np.frombuffer(buffer, np.uint8)
-        between = (code == 32) | (code == 10)
-        edges = np.flatnonzero(np.diff(between, prepend=True, append=True))
+    def __init__(self, lines: bytes | pa.Buffer):
+        code = np.frombuffer(lines, np.uint8)
+        breaks = code == 10
+        between = breaks | (code == 32)
+        edges = np.flatnonzero(np.diff(between, prepend=True))
         self.starts, self.ends = edges[::2], edges[1::2]
-        lines = np.cumsum(code == 10)
-        self.line = lines[self.starts]
+        # Each word with a space after it; what else is between words takes the odd places.
+        bounds = np.append(edges, len(code))
+        bounds[1::2] += 1
+        self.spaced = cut_at(bounds, np.where(breaks, np.uint8(32), code)).take(pa.array(np.arange(0, len(edges), 2)))
         # The first word after each word that is on another line.
-        first = np.flatnonzero(np.diff(self.line, prepend=-1))
-        self.line_starts = first
-        self.line_end = np.repeat(np.append(first[1:], len(self.line)), np.diff(first, append=len(self.line)))
+        first = np.unique(np.append(0, np.searchsorted(self.starts, np.flatnonzero(breaks))))
+        self.line_starts = first = first[first < len(self.starts)]
+        self.line_end = np.repeat(np.append(first, len(self.starts))[1:], np.diff(first, append=len(self.starts)))
 
     def texts(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The text from each word of ``first`` to that of ``last``."""
-        spans = zip(self.starts[first].tolist(), self.ends[last].tolist())
-        return pa.array([self.buffer[a:b] for a, b in spans], pa.binary()).cast(pa.string())
+        bounds = np.append(0, np.cumsum(last - first + 1))
+        words = np.repeat(first - bounds[:-1], last - first + 1) + np.arange(bounds[-1])
+        return without_space(joined(self.spaced.take(pa.array(words)), bounds))
+
+
+def without_space(spaced: pa.Array) -> pa.Array:
+    return pc.ascii_rtrim(spaced.cast(pa.string()), " ")
 
 
 def chunks_of(texts: list[bytes]) -> pa.Table:
     """Distinct ``chunk``, ``own`` (how many phrases start in it) and ``times`` in ``texts``."""
-    buffer = b"\n".join(texts).translate(BYTES)
-    words = Words(re.sub(b" {2,}", b" ", buffer) if b"  " in buffer else buffer)
-    sums = np.append(0, np.cumsum(np.frombuffer(words.buffer, np.uint8), dtype=np.int64))
+    lines = b"\n".join([*texts, b""]).translate(BYTES)
+    words = Words(lines)
+    sums = np.append(0, np.cumsum(np.frombuffer(lines, np.uint8), dtype=np.int64))
     begins = (sums[words.ends] - sums[words.starts]) % CHUNK_WORDS == 0
     begins[words.line_starts] = True
     # Where no word begins a chunk for long, one begins at a fixed distance.
     at = np.flatnonzero(begins)
     gone = np.arange(len(begins)) - np.repeat(at, np.diff(at, append=len(begins)))
     at = np.flatnonzero(gone % MOST_CHUNK_WORDS == 0)
-    following = np.append(at[1:], len(begins))
+    following = np.append(at, len(begins))[1:]
     last = np.minimum(following + LONGEST - 1, words.line_end[at]) - 1
     table = pa.table({"chunk": words.texts(at, last), "own": pa.array(following - at, pa.int32())})
     return table.group_by(["chunk", "own"]).aggregate([([], "count_all")])
@@ -103,14 +109,14 @@ class Chunks(Words):
     frequency of the chunk of each and whether phrases that start there count (``own``)."""
 
     def __init__(self, rows: pa.RecordBatch):
-        super().__init__(b"\n".join(rows["chunk"].cast(pa.binary()).to_pylist()))
+        super().__init__(contents(pc.binary_join_element_wise(rows["chunk"], "\n", "").cast(pa.binary()))[1])
         self.every = np.arange(len(self.starts))
         lengths = np.diff(self.line_starts, append=len(self.starts))
         place = self.every - np.repeat(self.line_starts, lengths)
         self.own = place < np.repeat(rows["own"].to_numpy(), lengths)
         self.times = np.repeat(rows["times"].to_numpy(), lengths)
-        coded = self.texts(self.every, self.every).dictionary_encode()
-        self.code, self.kinds = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+        coded = self.spaced.dictionary_encode()
+        self.code, self.kinds = coded.indices.to_numpy().astype(np.int64), without_space(coded.dictionary)
 
     def pairs(self, lang: str) -> np.ndarray:
         """Slots of the pairs that start at each word. Those of last words in a chunk mean nothing."""
@@ -118,13 +124,22 @@ class Chunks(Words):
         return slots((keys * MIX) ^ (np.roll(keys, -1) + (keys >> np.uint64(29))))
 
     def counted(self, lang: str, at: np.ndarray, group: np.ndarray, size: int) -> pa.RecordBatch:
-        """Frequency of each group of phrases of ``size`` words, which start at the words ``at``."""
+        """Frequency of each ``group`` (small numbers) of equal phrases of ``size`` words, which start
+        at the words ``at``."""
         at, group = at[self.own[at]], group[self.own[at]]
-        kinds, first, group = np.unique(group, return_index=True, return_inverse=True)
-        total = np.zeros(len(kinds), np.int64)
-        np.add.at(total, group, self.times[at])
-        texts = self.texts(at[first], at[first] + size - 1)
-        return pa.record_batch([pa.array([lang] * len(texts), pa.string()), texts, pa.array(total)], ["lang", "phrase", "a"])
+        total = summed(group, self.times[at])
+        some = np.zeros(len(total), np.int64)
+        some[group] = at
+        found = np.flatnonzero(total)
+        texts = self.texts(some[found], some[found] + size - 1)
+        return pa.record_batch([pa.array([lang] * len(texts), pa.string()), texts, pa.array(total[found])], ["lang", "phrase", "a"])
+
+
+def summed(group: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The sum of ``times`` by ``group``."""
+    total = np.zeros(group.max(initial=-1) + 1, np.int64)
+    np.add.at(total, group, times)
+    return total
 
 
 def slots(keys: np.ndarray) -> np.ndarray:
@@ -135,8 +150,21 @@ def marked(field: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (field[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches joined to about ``SLICE_BYTES``, so that more of what is equal is counted at once."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= SLICE_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in in_slices(batches):
+    for batch in in_slices(gathered(batches)):
         for lang in pc.unique(batch["lang"]).to_pylist():
             yield lang, batch.filter(pc.equal(batch["lang"], lang))
 
@@ -199,10 +227,8 @@ def likely_pairs(chunks: DataFrame, words: DataFrame, least: int) -> np.ndarray:
             words = Chunks(rows)
             frequent = marked(shared.value, slots(hashes(lang, words.kinds)))[words.code]
             starts = words.own & frequent & np.roll(frequent, -1) & (words.every + 1 < words.line_end)
-            slot, group = np.unique(words.pairs(lang)[starts], return_inverse=True)
-            total = np.zeros(len(slot), np.int64)
-            np.add.at(total, group, words.times[starts])
-            yield pa.record_batch([pa.array(slot.astype(np.int64)), pa.array(total)], ["slot", "n"])
+            group, slot = pd.factorize(words.pairs(lang)[starts].astype(np.int64))
+            yield pa.record_batch([pa.array(slot), pa.array(summed(group, words.times[starts]))], ["slot", "n"])
 
     found = chunks.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     return bit_field(found.filter(F.col("n") >= least))
